@@ -296,3 +296,104 @@ def similarity_report(spark: SparkSession, folder: str) -> DataFrame:
     c = select_clusters(spark, folder).select("series_key", "k", "score", "cluster")
     a = atypical_series(spark, folder).select("series_key", "mean_distance", F.col("rank").alias("atypical_rank"))
     return p.join(c, "series_key", "left").join(a, "series_key", "left")
+
+
+# ------------------------------------------------------------ SQL statements of the results
+
+FEATURE_MATRIX_CTES = """
+fv_latest AS (
+  SELECT series_key, arg_max(run_id, (computed_at, run_id)) AS run_id FROM feature_values GROUP BY series_key
+),
+fv AS (
+  SELECT f.series_key, f.run_id, f.feature,
+         any_value(CASE WHEN NOT isnan(f.value) THEN f.value END) FILTER (WHERE f.value IS NOT NULL) AS value
+  FROM feature_values f JOIN fv_latest l ON l.series_key = f.series_key AND l.run_id = f.run_id
+  GROUP BY 1, 2, 3
+),
+names AS (SELECT unnest([
+  'CO_Embed2_Dist_tau_d_expfit_meandiff', 'CO_FirstMin_ac', 'CO_HistogramAMI_even_2_5', 'CO_f1ecac',
+  'CO_trev_1_num', 'DN_HistogramMode_10', 'DN_HistogramMode_5', 'DN_OutlierInclude_n_001_mdrmd',
+  'DN_OutlierInclude_p_001_mdrmd', 'FC_LocalSimple_mean1_tauresrat', 'FC_LocalSimple_mean3_stderr',
+  'IN_AutoMutualInfoStats_40_gaussian_fmmi', 'MD_hrv_classic_pnn40', 'PD_PeriodicityWang_th0_01',
+  'SB_BinaryStats_diff_longstretch0', 'SB_BinaryStats_mean_longstretch1', 'SB_MotifThree_quantile_hh',
+  'SB_TransitionMatrix_3ac_sumdiagcov', 'SC_FluctAnal_2_dfa_50_1_2_logi_prop_r1',
+  'SC_FluctAnal_2_rsrangefit_50_1_logi_prop_r1', 'SP_Summaries_welch_rect_area_5_1',
+  'SP_Summaries_welch_rect_centroid']) AS feature),
+complete AS (
+  SELECT l.series_key FROM fv_latest l
+  WHERE (SELECT count(*) FROM fv WHERE fv.series_key = l.series_key AND fv.value IS NOT NULL
+           AND fv.feature IN (SELECT feature FROM names)) = 22
+),
+mat AS (
+  SELECT fv.series_key, fv.run_id, fv.feature, fv.value FROM fv
+  WHERE fv.series_key IN (SELECT series_key FROM complete) AND fv.feature IN (SELECT feature FROM names)
+),
+zst AS (
+  SELECT series_key, feature, value, avg(value) OVER (PARTITION BY feature) AS mean,
+         CASE WHEN stddev_pop(value) OVER (PARTITION BY feature) = 0 THEN 1.0
+              ELSE stddev_pop(value) OVER (PARTITION BY feature) END AS sd,
+         stddev_pop(value) OVER (PARTITION BY feature) = 0 AS constant
+  FROM mat
+),
+zz AS (SELECT series_key, feature, value, mean, sd, constant, (value - mean) / sd AS z FROM zst),
+dist AS (
+  SELECT a.series_key AS a, b.series_key AS b, sqrt(sum((a.z - b.z) * (a.z - b.z))) AS distance
+  FROM zz a JOIN zz b ON a.feature = b.feature AND a.series_key < b.series_key
+  GROUP BY 1, 2
+)
+"""
+
+FEATURE_MATRIX_SQL = (
+    "WITH "
+    + FEATURE_MATRIX_CTES
+    + "SELECT series_key, any_value(run_id) AS run_id, list(value ORDER BY feature) AS values FROM mat GROUP BY series_key"
+)
+
+STANDARDIZE_FEATURES_SQL = "WITH " + FEATURE_MATRIX_CTES + "SELECT * FROM zz"
+
+FEATURE_CORRELATIONS_SQL = (
+    "WITH "
+    + FEATURE_MATRIX_CTES
+    + """
+SELECT x.feature AS a, y.feature AS b,
+       CASE WHEN count(*) >= 2 AND stddev_samp(x.value) * stddev_samp(y.value) > 0
+            THEN covar_samp(x.value, y.value) / (stddev_samp(x.value) * stddev_samp(y.value)) END AS r
+FROM mat x JOIN mat y ON x.series_key = y.series_key AND x.feature < y.feature
+GROUP BY 1, 2
+"""
+)
+
+SERIES_DISTANCES_SQL = "WITH " + FEATURE_MATRIX_CTES + "SELECT * FROM dist"
+
+CLOSEST_PAIRS_SQL = (
+    "WITH "
+    + FEATURE_MATRIX_CTES
+    + """
+SELECT row_number() OVER (ORDER BY distance, a, b)::INT AS rank, a, b, distance
+FROM dist ORDER BY distance, a, b LIMIT 4
+"""
+)
+
+ATYPICAL_SERIES_SQL = (
+    "WITH "
+    + FEATURE_MATRIX_CTES
+    + """,
+both_ AS (SELECT a AS series_key, distance FROM dist UNION ALL SELECT b, distance FROM dist),
+m AS (SELECT series_key, avg(distance) AS mean_distance FROM both_ GROUP BY 1)
+SELECT series_key, mean_distance, row_number() OVER (ORDER BY mean_distance DESC, series_key)::INT AS rank FROM m
+"""
+)
+
+DISTINCTIVE_FEATURES_SQL = (
+    "WITH "
+    + FEATURE_MATRIX_CTES
+    + """,
+d AS (
+  SELECT series_key, feature, z,
+         z - (sum(z) OVER (PARTITION BY feature) - z) / (count(*) OVER (PARTITION BY feature) - 1) AS diff
+  FROM zz
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY series_key ORDER BY abs(diff) DESC, feature)::INT AS rank FROM d)
+SELECT series_key, rank, feature, z, diff FROM r WHERE rank <= 3
+"""
+)
