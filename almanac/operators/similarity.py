@@ -147,11 +147,14 @@ def all_pairs(vectors: DataFrame, key: str, vec: str, n_rows: int, block_size: i
         F.col("k").alias("b"), F.col("v").alias("vb"), F.col("blk").alias("bj"),
         F.explode(F.sequence(F.lit(0), F.col("blk"))).alias("bi"),
     )
-    joined = left.join(right, ["bi", "bj"]).filter(F.col("a") < F.col("b"))
+    # Within a block each pair meets twice, so keep a < b; across blocks it meets once.
+    joined = left.join(right, ["bi", "bj"]).filter((F.col("bi") != F.col("bj")) | (F.col("a") < F.col("b")))
     sq = F.aggregate(
         F.zip_with("va", "vb", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, x: acc + x
     )
-    return joined.select("a", "b", F.sqrt(sq).alias("distance"))
+    return joined.select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.sqrt(sq).alias("distance")
+    )
 
 
 def silhouette_scores(distances: DataFrame, labels: DataFrame) -> DataFrame:
