@@ -8,12 +8,15 @@ tests and partial autocorrelations run as per-series NumPy kernels.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almanac.functions.columns import clean_measure, month_start, strip_blank
 from almanac.operators import decompose as D
 from almanac.operators import kernels as K
+from almanac.operators import shape_features as SF
 from almanac.operators.evaluate import acf_with_band, autocorrelations
 from almanac.operators.evaluate import coefficient_of_variation as cv_of
 from almanac.operators.panel import longest_zero_run
@@ -494,6 +497,27 @@ def feature_histogram_mode(spark: SparkSession, folder: str) -> DataFrame:
     return _histogram_mode(x, 5).join(_histogram_mode(x, 10), "series_id")
 
 
+def _features_kernel(key, a):
+    values = SF.all_features(a["y"])
+    return [
+        {"series_id": key, "position": i + 1, "feature": name,
+         "value": values[name] if math.isfinite(values[name]) else None}
+        for i, name in enumerate(SF.FEATURE_NAMES)
+    ]
+
+
+FEATURES_SCHEMA = "series_id string, position int, feature string, value double"
+
+
+def series_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The 22 canonical shape features of each untransformed training series, one row per feature.
+
+    ``position`` is the feature's place in the canonical order; undefined
+    values (a constant series, for one) are NULL.
+    """
+    return K.per_series(_train(spark, folder), _features_kernel, FEATURES_SCHEMA)
+
+
 # ------------------------------------------------------------ scorecard and comparisons
 
 
