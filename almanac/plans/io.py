@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almanac.session import work_path
+import hashlib
+
+from almanac.session import checkpoint_root, work_path
 from almanac.sources import ingest as ING
 from almanac.sources import roundtrip as RT
+from almanac.sources import snapshot as SN
 from almanac.sources import tables
 
 
@@ -33,6 +36,25 @@ def ingest_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return ING.ingest(spark, landed, f"{root}/snapshot", f"{root}/quarantine", f"{root}/ledger")
 
 
+def _read_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(tables.ARRIVALS_SCHEMA).parquet(path)
+
+
+def load_facts(spark: SparkSession, folder: str, use_snapshot: bool = True) -> DataFrame:
+    """Arrivals with their month column, from a snapshot reused while the source is unchanged.
+
+    The snapshot lives in the session's shared work folder under a name
+    derived from the source path, so every job of a cluster shares it.
+    """
+    source = tables.table_path(folder, "arrivals")
+    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    root = f"{checkpoint_root(spark)}/almanac/snapshots/arrivals-{key}"
+    facts, _ = SN.load_facts(spark, source, root, _read_arrivals, use_snapshot)
+    return facts
+
+
+LOAD_FACTS_SQL = "SELECT *, make_date(year, month_no, 1) AS month FROM arrivals"
+
 CSV_EXACT_ROUNDTRIP_SQL = "SELECT * FROM arrivals"
 
 RESULTS_JSON_ROUNDTRIP_SQL = "SELECT * FROM model_runs"

@@ -188,3 +188,25 @@ def test_pacf_recovers_an_ar1_coefficient():
     p = K.pacf_durbin_levinson(K.acf_values(x, 5), 5)
     assert p[0] == pytest.approx(0.7, abs=0.05)
     assert np.all(np.abs(p[1:]) < 0.08)
+
+
+def test_snapshot_is_reused_until_the_source_changes(spark):
+    from almanac.sources import snapshot as SN
+
+    def read(s, path):
+        return s.read.option("recursiveFileLookup", "true").parquet(path)
+
+    source = work_path(spark, "snapshot-source")
+    root = work_path(spark, "snapshot-root")
+    rows = spark.createDataFrame([(2020, 1, 5.0), (2020, 2, None)], "year int, month_no int, travellers double")
+    rows.write.parquet(f"{source}/a")
+    first, reused = SN.load_facts(spark, source, root, read)
+    assert not reused and first.count() == 2
+    again, reused = SN.load_facts(spark, source, root, read)
+    assert reused and sorted(again.columns) == sorted(first.columns)
+    assert again.filter(F.col("month") == date(2020, 2, 1)).count() == 1
+    rows.limit(1).write.parquet(f"{source}/b")
+    grown, reused = SN.load_facts(spark, source, root, read)
+    assert not reused and grown.count() == 3
+    direct, reused = SN.load_facts(spark, source, root, read, use_snapshot=False)
+    assert not reused and direct.count() == 3
