@@ -108,20 +108,27 @@ def z_vectors(z: DataFrame) -> DataFrame:
 
 
 def feature_correlations(matrix: DataFrame, names=SORTED_FEATURES) -> DataFrame:
-    """Pearson correlation of every pair of features across series (a < b)."""
-    idx = [(i, j) for i in range(len(names)) for j in range(i + 1, len(names))]
-    pairs = F.array(
-        *[
-            F.struct(
-                F.lit(names[i]).alias("a"), F.lit(names[j]).alias("b"),
-                F.col("values")[i].alias("x"), F.col("values")[j].alias("y"),
-            )
-            for i, j in idx
-        ]
-    )
+    """Pearson correlation of every pair of features across series (a < b).
+
+    Each series row generates its feature pairs with array functions (no
+    join, compact generated code); one aggregation per pair follows.
+    """
+    k = len(names)
+    label = F.array(*[F.lit(n) for n in names])
+    pairs = F.flatten(F.transform(
+        F.sequence(F.lit(0), F.lit(k - 2)),
+        lambda i: F.transform(
+            F.sequence(i + 1, F.lit(k - 1)),
+            lambda j: F.struct(i.alias("i"), j.alias("j"), F.col("values")[i].alias("x"), F.col("values")[j].alias("y")),
+        ),
+    ))
     long = matrix.select(F.inline(pairs))
-    agg = long.groupBy("a", "b").agg(safe_corr("x", "y").alias("r"), F.count(F.lit(1)).alias("n"))
-    return agg.select("a", "b", F.when((F.col("n") >= 2) & ~F.isnan("r"), F.col("r")).alias("r"))
+    agg = long.groupBy("i", "j").agg(safe_corr("x", "y").alias("r"), F.count(F.lit(1)).alias("n"))
+    return agg.select(
+        F.element_at(label, F.col("i") + 1).alias("a"),
+        F.element_at(label, F.col("j") + 1).alias("b"),
+        F.when((F.col("n") >= 2) & ~F.isnan("r"), F.col("r")).alias("r"),
+    )
 
 
 def _block_count(n: int, block_size: int) -> int:
