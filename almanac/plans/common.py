@@ -20,14 +20,23 @@ _PANELS: dict = {}
 
 
 def _stamp(spark: SparkSession, path: str) -> tuple:
-    files = (
+    """A fingerprint of the files under ``path``: count, bytes, newest time and a hash of the listing.
+
+    Computed as one aggregate, so a table of many files never lists them on the driver.
+    """
+    row = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(path)
-        .select("path", "modificationTime", "length")
-        .collect()
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            F.sum("length").alias("bytes"),
+            F.max("modificationTime").alias("newest"),
+            F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")).alias("h"),
+        )
+        .first()
     )
-    return tuple(sorted((r["path"], str(r["modificationTime"]), r["length"]) for r in files))
+    return (row["files"], row["bytes"], str(row["newest"]), str(row["h"]))
 
 
 def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

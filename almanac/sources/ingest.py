@@ -47,9 +47,10 @@ def committed_snapshot(spark: SparkSession, snapshot: str, ledger: str) -> DataF
     led = _read_or_none(spark, ledger)
     if snap is None or led is None:
         return None
-    # The ledger holds one row per loaded source file, far smaller than the snapshot.
+    # The ledger holds one row per loaded source file, far smaller than the snapshot; adaptive
+    # execution broadcasts it when its measured size is under the broadcast threshold.
     batches = led.select("batch_id").distinct()
-    return snap.join(F.broadcast(batches), "batch_id", "left_semi").drop("batch_id")
+    return snap.join(batches, "batch_id", "left_semi").drop("batch_id")
 
 
 def ingest(
@@ -63,7 +64,7 @@ def ingest(
     columns = landed.columns
     led = _read_or_none(spark, ledger)
     fresh = landed if led is None else landed.join(
-        F.broadcast(led.select("source_file").distinct()), "source_file", "left_anti"
+        led.select("source_file").distinct(), "source_file", "left_anti"
     )
     batch = uuid.uuid4().hex
     checked = validation_reasons(fresh.select(*columns)).withColumn("batch_id", F.lit(batch))
