@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from almanac.operators import fits as FT
 from almanac.operators import profile as A
-from almanac.plans import diagnostics, evaluation, forecasting
+from almanac.plans import diagnostics, evaluation, forecasting, neural
 from almanac.plans.common import arrivals
 
 
@@ -103,14 +103,7 @@ def forecast_panel(spark: SparkSession, folder: str) -> DataFrame:
     configuration sweep. Each gets its Ljung-Box test on the model-scale
     residuals.
     """
-    fits = forecasting.fit_all_models(spark, folder)
-    try:
-        from almanac.plans import neural
-
-        nets = neural.network_fits(spark, folder)
-        fits = fits.unionByName(nets)
-    except ImportError:
-        pass
+    fits = forecasting.fit_all_models(spark, folder).unionByName(neural.network_fits(spark, folder))
     lb = FT.ljung_box(fits.withColumn("fit", F.concat_ws("|", "series_id", "model")), key="fit", keep=[])
     return fits.withColumn("fit", F.concat_ws("|", "series_id", "model")).join(
         lb.select("fit", F.col("q").alias("lb_q"), F.col("p").alias("lb_p"), F.col("independent").alias("lb_independent")),
