@@ -148,22 +148,29 @@ def top_loadings(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
 
 
 def ward_assign(z: DataFrame, n: int, k: int, cap: int = CENTROID_CAP, seed: int = 42):
-    """Ward labels ``series_key, cluster`` and whether they came from micro-cluster centroids.
+    """Ward labels ``series_key, cluster`` and whether they came from micro-cluster centroids."""
+    labels, approx = ward_assign_cuts(z, n, [k], cap, seed)
+    return labels.drop("k"), approx
+
+
+def ward_assign_cuts(z: DataFrame, n: int, ks, cap: int = CENTROID_CAP, seed: int = 42):
+    """Ward labels ``series_key, k, cluster`` for every cut in ``ks`` of one tree, and the approximation flag.
 
     Up to ``cap`` series, every series is its own point and the result is
     exact; the single Ward task then holds at most ``cap`` vectors. Above the
     cap, MLlib k-means reduces the series to ``cap`` weighted centroids,
     Ward merges those, and the labels are joined back by centroid.
     """
-    schema = "key string, cluster int"
+    schema = "key string, k int, cluster int"
+    ks = list(ks)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return S.ward_labels(pdf.drop(columns=["g"]), k)
+        return S.ward_cuts(pdf.drop(columns=["g"]), ks)
 
     if n <= cap:
         pts = z.select(F.lit(0).alias("g"), F.col("series_key").alias("key"), F.col("z").alias("vec"), F.lit(1.0).alias("weight"))
         labels = pts.groupBy("g").applyInPandas(run, schema)
-        return labels.select(F.col("key").alias("series_key"), "cluster"), False
+        return labels.select(F.col("key").alias("series_key"), "k", "cluster"), False
     vec = z.select("series_key", array_to_vector("z").alias("v"))
     model = KMeans(k=cap, seed=seed, featuresCol="v", predictionCol="c").fit(vec)
     assigned = model.transform(vec).select("series_key", "c")
@@ -176,9 +183,9 @@ def ward_assign(z: DataFrame, n: int, k: int, cap: int = CENTROID_CAP, seed: int
         F.col("weight").cast("double").alias("weight"),
         "c",
     )
-    lab = cent.groupBy("g").applyInPandas(lambda p: S.ward_labels(p.drop(columns=["g", "c"]), k), schema)
-    back = cent.select("key", "c").join(lab, "key").select("c", "cluster")
-    return assigned.join(back, "c").select("series_key", "cluster"), True
+    lab = cent.groupBy("g").applyInPandas(lambda p: S.ward_cuts(p.drop(columns=["g", "c"]), ks), schema)
+    back = cent.select("key", "c").join(lab, "key").select("c", "k", "cluster")
+    return assigned.join(back, "c").select("series_key", "k", "cluster"), True
 
 
 def ward_clusters(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
@@ -211,21 +218,23 @@ def silhouette(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
 
 
 def select_clusters(spark: SparkSession, folder: str, ks=(2, 3, 4)) -> DataFrame:
-    """The k in 2, 3, 4 with the highest silhouette (smallest on ties) and its assignment."""
+    """The k in 2, 3, 4 with the highest silhouette (smallest on ties) and its assignment.
+
+    One Ward tree gives every cut, the pair distances are computed once and
+    the silhouettes of all cuts come from one aggregation.
+    """
     z, n = z_matrix(spark, folder)
-    best = None
-    for k in ks:
-        if k >= n:
-            continue
-        labels, _ = ward_assign(z, n, k)
-        score = _silhouette(z, n, labels).agg(F.avg("s")).first()[0]
-        if best is None or (score is not None and score > best[0]):
-            best = (score, k, labels)
-    if best is None:
+    valid = [k for k in ks if k < n]
+    if not valid:
         return z.select("series_key", F.lit(None).cast("int").alias("k"), F.lit(None).cast("double").alias("score"),
                         F.lit(None).cast("int").alias("cluster")).limit(0)
-    score, k, labels = best
-    return labels.select("series_key", F.lit(k).alias("k"), F.lit(score).cast("double").alias("score"), "cluster")
+    labels, _ = ward_assign_cuts(z, n, valid)
+    labels = labels.persist()
+    scores = S.silhouette_by_cut(S.all_pairs(z, "series_key", "z", n), labels)
+    w = Window.orderBy(F.desc("score"), F.asc("k"))
+    best = scores.filter(F.col("score").isNotNull()).select("k", "score", F.row_number().over(w).alias("r"))
+    chosen = best.filter(F.col("r") == 1).drop("r")
+    return labels.join(chosen, "k").select("series_key", "k", F.col("score").cast("double").alias("score"), "cluster")
 
 
 def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:

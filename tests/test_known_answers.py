@@ -109,6 +109,17 @@ def test_ward_merge_matches_brute_force():
     assert got == _ward_brute(pts, 3)
 
 
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_every_ward_cut_matches_brute_force_ties_included(seed):
+    rng = np.random.default_rng(seed)
+    # integer grid points repeat distances, so equal merge costs are common
+    pts = rng.integers(0, 4, size=(18, 2)).astype(float)
+    cuts = S.ward_merge_cuts(pts, np.ones(len(pts)), [2, 3, 4, 7])
+    for k, labels in cuts.items():
+        got = sorted(sorted(np.flatnonzero(labels == c).tolist()) for c in set(labels.tolist()))
+        assert got == _ward_brute(pts, k), k
+
+
 def test_blocked_pairs_match_numpy(spark):
     rng = np.random.default_rng(5)
     keys = [f"s{i:03d}" for i in range(40)]
@@ -210,3 +221,41 @@ def test_snapshot_is_reused_until_the_source_changes(spark):
     assert not reused and grown.count() == 3
     direct, reused = SN.load_facts(spark, source, root, read, use_snapshot=False)
     assert not reused and direct.count() == 3
+
+
+def _silhouette_brute(x, labels):
+    n = len(x)
+    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
+    s = []
+    for i in range(n):
+        own = [d[i, j] for j in range(n) if j != i and labels[j] == labels[i]]
+        if not own:
+            s.append(0.0)
+            continue
+        a = np.mean(own)
+        b = min(np.mean([d[i, j] for j in range(n) if labels[j] == c]) for c in set(labels) if c != labels[i])
+        s.append((b - a) / max(a, b))
+    return float(np.mean(s))
+
+
+def test_chosen_cluster_count_matches_brute_force(spark, small):
+    from almanac.plans import similarity as SIM
+
+    z, n = SIM.z_matrix(spark, small)
+    pdf = z.toPandas().sort_values("series_key").reset_index(drop=True)
+    x = np.vstack(pdf["z"].to_numpy())
+    best = None
+    for k in (2, 3, 4):
+        groups = _ward_brute(x, k)
+        labels = np.zeros(len(x), dtype=int)
+        for c, members in enumerate(groups):
+            labels[members] = c
+        score = _silhouette_brute(x, labels)
+        if best is None or score > best[0] + 1e-12:
+            best = (score, k, groups)
+    got = SIM.select_clusters(spark, small).toPandas()
+    assert got["k"].nunique() == 1 and int(got["k"].iloc[0]) == best[1]
+    assert float(got["score"].iloc[0]) == pytest.approx(best[0], abs=1e-9)
+    keys = list(pdf["series_key"])
+    mine = sorted(sorted(keys.index(s) for s in g["series_key"]) for _, g in got.groupby("cluster"))
+    assert mine == best[2]
