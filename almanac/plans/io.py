@@ -17,7 +17,7 @@ def csv_exact_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Arrivals written to UTF-8 CSV with an exact measure encoding and read back unchanged."""
     src = spark.read.schema(tables.ARRIVALS_SCHEMA).parquet(tables.table_path(folder, "arrivals"))
     path = work_path(spark, "arrivals-csv")
-    RT.write_exact_csv(src, path)
+    RT.write_exact_csv(tables.spread_if_narrow(src), path)
     return RT.read_exact_csv(spark, path, tables.ARRIVALS_SCHEMA)
 
 
@@ -37,7 +37,7 @@ def ingest_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_arrivals(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(tables.ARRIVALS_SCHEMA).parquet(path)
+    return tables.spread_if_narrow(spark.read.schema(tables.ARRIVALS_SCHEMA).parquet(path))
 
 
 def load_facts(spark: SparkSession, folder: str, use_snapshot: bool = True) -> DataFrame:

@@ -4,7 +4,9 @@ CSV keeps no types, so the writer encodes what plain text would lose: the
 measure as a hexadecimal float (every bit, NaN and infinities included),
 timestamps as microseconds since the epoch, and each text value behind a
 one-character marker so that NULL (no marker) differs from an empty string
-and leading or trailing blanks survive. The reader decodes the same way
+and leading or trailing blanks survive. Line breaks and the percent sign in
+text are percent-escaped, so every record is one line and Spark can split
+large files across tasks when reading. The reader decodes the same way
 from an explicit all-text schema.
 """
 
@@ -21,15 +23,31 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
+    "multiLine": "false",
     "escape": '"',
 }
 
 
+# Escapes that keep a text value on one line; the percent sign is escaped first and restored last.
+LINE_ESCAPES = [("%", "%25"), ("\n", "%0A"), ("\r", "%0D")]
+
+
+def _escape_lines(c):
+    for raw, code in LINE_ESCAPES:
+        c = F.replace(c, F.lit(raw), F.lit(code))
+    return c
+
+
+def _unescape_lines(c):
+    for raw, code in reversed(LINE_ESCAPES):
+        c = F.replace(c, F.lit(code), F.lit(raw))
+    return c
+
+
 def _encode(field: T.StructField):
     c = F.col(f"`{field.name}`")
     if isinstance(field.dataType, T.StringType):
-        return F.concat(F.lit(TEXT_MARK), c).alias(field.name)
+        return F.concat(F.lit(TEXT_MARK), _escape_lines(c)).alias(field.name)
     if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
         return F.when(c.isNotNull(), F.format_string("%a", c.cast("double"))).alias(field.name)
     if isinstance(field.dataType, T.TimestampType):
@@ -40,7 +58,7 @@ def _encode(field: T.StructField):
 def _decode(field: T.StructField):
     c = F.col(f"`{field.name}`")
     if isinstance(field.dataType, T.StringType):
-        return F.expr(f"substr(`{field.name}`, 2)").alias(field.name)
+        return _unescape_lines(F.expr(f"substr(`{field.name}`, 2)")).alias(field.name)
     if isinstance(field.dataType, T.TimestampType):
         return F.timestamp_micros(c.cast("long")).alias(field.name)
     return c.cast(field.dataType).alias(field.name)

@@ -7,6 +7,7 @@ DataFrames, so Catalyst prunes columns and pushes filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The landed arrivals table, in source order.
@@ -81,3 +82,21 @@ def net_configs(spark: SparkSession, folder: str) -> DataFrame:
 
 def period_marks(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "period_marks")
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before heavy per-row work when the scan yields too few partitions.
+
+    A source of a few large files (or files of one row group) scans into
+    fewer partitions than the cluster has cores, which leaves a costly
+    per-row stage, such as a text export, on a handful of tasks. Such input
+    is spread round-robin first; a source already split into at least as
+    many partitions as cores is left untouched, so large inputs pay no
+    extra shuffle. Rows are placed by a hash of all their columns (repeated
+    identical rows stay together, everything else spreads), which unlike a
+    round-robin exchange needs no sort to stay deterministic on retries.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])

@@ -140,6 +140,7 @@ def test_csv_round_trip_is_exact(spark):
         (2021, 3, None, "Marítima", "p\nq", None, "r", "0", None, "m", "g", "Turista", -0.0, "g.xlsx", datetime(2024, 1, 1)),
         (None, None, "x", "Aérea", "p", "c", "r", "00", "t", "m", "g", "Turista", 5e-324, "g.xlsx", datetime(2024, 1, 1)),
         (2022, 4, "x", "Aérea", "p", "c", "r", "0", "t", "m", "g", "Turista", None, "g.xlsx", datetime(2024, 1, 1)),
+        (2022, 5, "50%", "Aérea", "a%0Ab", "%25", "x\r\ny", "%", "t", "m", "g", "Turista", 1.0, "g.xlsx", None),
     ]
     df = spark.createDataFrame(rows, tables.ARRIVALS_SCHEMA)
     path = work_path(spark, "csv-test")
