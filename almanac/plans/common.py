@@ -19,7 +19,7 @@ from almanac.sources import tables
 _PANELS: dict = {}
 
 
-def _stamp(spark: SparkSession, path: str) -> tuple:
+def input_stamp(spark: SparkSession, path: str) -> tuple:
     """A fingerprint of the files under ``path``: count, bytes, newest time and a hash of the listing.
 
     Computed as one aggregate, so a table of many files never lists them on the driver.
@@ -59,7 +59,7 @@ def panel(
     countries and every border post (blanks trimmed).
     """
     path = tables.table_path(folder, "arrivals")
-    key = (spark.sparkContext.applicationId, path, top_countries, train_fraction, _stamp(spark, path))
+    key = (spark.sparkContext.applicationId, path, top_countries, train_fraction, input_stamp(spark, path))
     hit = _PANELS.get(key)
     if hit is not None:
         return hit
