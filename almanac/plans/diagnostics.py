@@ -191,9 +191,12 @@ def scale_series(spark: SparkSession, folder: str) -> DataFrame:
 def windows_of(scaled: DataFrame, window: int) -> DataFrame:
     """Sliding windows of the last ``window`` scaled values and the next value."""
     w = Window.partitionBy("series_id").orderBy("t")
-    past = F.collect_list("scaled").over(w.rowsBetween(-window, -1))
-    out = scaled.select("series_id", "t", past.alias("x"), F.col("scaled").alias("target"))
-    return out.filter(F.size("x") == window)
+    # Values travel inside structs so that an undefined (NULL) value keeps its place in the window.
+    past = F.collect_list(F.struct(F.col("scaled").alias("v"))).over(w.rowsBetween(-window, -1))
+    out = scaled.select("series_id", "t", past.alias("past"), F.col("scaled").alias("target"))
+    return out.filter(F.size("past") == window).select(
+        "series_id", "t", F.transform("past", lambda p: p["v"]).alias("x"), "target"
+    )
 
 
 def training_windows(spark: SparkSession, folder: str, window: int = 12) -> DataFrame:
@@ -910,3 +913,32 @@ SELECT fc.fit_id, fc.ts, o.transform, fc.yhat,
 FROM fc LEFT JOIN ord o ON o.series_key = fc.series_key
 """
 )
+
+
+TRANSFORMED_CTES = """,
+zt AS (
+  SELECT tr.series_id, tr.t, tr.ts, CASE WHEN v.needs_transform THEN CASE WHEN tr.y > -1 THEN ln(1 + tr.y) END
+                                         ELSE tr.y END AS z
+  FROM train tr JOIN vcheck v ON v.series_id = tr.series_id
+),
+scaled_rows AS (
+  SELECT series_id, t, z, mean, sd, (z - mean) / sd AS scaled FROM (
+    SELECT series_id, t, z, avg(z) OVER w AS mean,
+           CASE WHEN stddev_pop(z) OVER w = 0 THEN 1.0 ELSE stddev_pop(z) OVER w END AS sd
+    FROM zt WINDOW w AS (PARTITION BY series_id)
+  )
+),
+windows AS (
+  SELECT series_id, t, x, target FROM (
+    SELECT series_id, t, scaled AS target,
+           list(scaled) OVER (PARTITION BY series_id ORDER BY t ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING) AS x
+    FROM scaled_rows
+  ) WHERE len(x) = 12
+)
+"""
+
+# The scaled training series: transformed as the variance check decides, z-scored per series.
+SCALE_SERIES_SQL = "WITH " + _panel_ctes() + VARIANCE_CTES + TRANSFORMED_CTES + "SELECT * FROM scaled_rows"
+
+# Windows of the 12 previous scaled values and the next one.
+TRAINING_WINDOWS_SQL = "WITH " + _panel_ctes() + VARIANCE_CTES + TRANSFORMED_CTES + "SELECT * FROM windows"
