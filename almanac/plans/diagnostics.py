@@ -632,7 +632,11 @@ def _panel_ctes() -> str:
     return PANEL_CTES
 
 
-DECOMPOSE_CTES = """,
+def _decompose_ctes(source: str) -> str:
+    return DECOMPOSE_TEMPLATE.replace("FROM train\n", f"FROM {source}\n")
+
+
+DECOMPOSE_TEMPLATE = """,
 dec_base AS (
   SELECT series_id, t, ts, y, count(*) OVER (PARTITION BY series_id) AS n,
          min(y) OVER (PARTITION BY series_id) AS ymin,
@@ -666,6 +670,8 @@ slope AS (
 )
 """
 
+DECOMPOSE_CTES = _decompose_ctes("train")
+
 DECOMPOSE_ADDITIVE_SQL = "WITH " + _panel_ctes() + DECOMPOSE_CTES + "SELECT * FROM dec"
 
 DECOMPOSE_MULTIPLICATIVE_SQL = (
@@ -942,3 +948,17 @@ SCALE_SERIES_SQL = "WITH " + _panel_ctes() + VARIANCE_CTES + TRANSFORMED_CTES +
 
 # Windows of the 12 previous scaled values and the next one.
 TRAINING_WINDOWS_SQL = "WITH " + _panel_ctes() + VARIANCE_CTES + TRANSFORMED_CTES + "SELECT * FROM windows"
+
+# Seasonal differencing order from the strength of the transformed training series.
+SEASONAL_ORDER_SQL = (
+    "WITH "
+    + _panel_ctes()
+    + VARIANCE_CTES
+    + TRANSFORMED_CTES
+    + """,
+ztrain AS (SELECT series_id, t, ts, z AS y FROM zt)"""
+    + _decompose_ctes("ztrain")
+    + """
+SELECT series_id, strength, CASE WHEN strength >= 0.64 THEN 1 ELSE 0 END AS seasonal_d FROM strength
+"""
+)
