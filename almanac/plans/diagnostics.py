@@ -962,3 +962,100 @@ ztrain AS (SELECT series_id, t, ts, z AS y FROM zt)"""
 SELECT series_id, strength, CASE WHEN strength >= 0.64 THEN 1 ELSE 0 END AS seasonal_d FROM strength
 """
 )
+
+
+def _scorecard_ctes() -> str:
+    from almanac.plans.series import COEFFICIENT_OF_VARIATION_SQL, LONGEST_ZERO_RUN_SQL, PANEL_CTES
+
+    blank = "'^[ \\t\\n\\r\\f]+|[ \\t\\n\\r\\f]+$'"
+    sums = (
+        "coalesce(sum(v) FILTER (WHERE year = 2019), 0.0) AS y2019, "
+        "coalesce(sum(v) FILTER (WHERE year = 2020), 0.0) AS y2020, "
+        "coalesce(sum(v) FILTER (WHERE year = 2021), 0.0) AS y2021"
+    )
+    return f"""
+ids AS (WITH {PANEL_CTES} SELECT DISTINCT series_id FROM panel),
+sm AS ({SHAPE_METRICS_SQL}),
+cvt AS ({COEFFICIENT_OF_VARIATION_SQL}),
+zrt AS ({LONGEST_ZERO_RUN_SQL}),
+imp_rows AS (
+  SELECT year, entry_mode, country, regexp_replace(border_post, {blank}, '', 'g') AS border_post,
+         CASE WHEN NOT isnan(travellers) THEN travellers END AS v
+  FROM arrivals WHERE year IN (2019, 2020, 2021)
+),
+imp_sums AS (
+  SELECT 'total' AS series_id, {sums} FROM imp_rows
+  UNION ALL SELECT 'entry_mode=' || entry_mode, {sums} FROM imp_rows WHERE entry_mode IS NOT NULL GROUP BY entry_mode
+  UNION ALL SELECT 'country=' || country, {sums} FROM imp_rows WHERE country IS NOT NULL GROUP BY country
+  UNION ALL SELECT 'border_post=' || border_post, {sums} FROM imp_rows WHERE border_post IS NOT NULL
+            GROUP BY border_post
+),
+sc AS (
+  SELECT i.series_id, sm.strength, sm.slope, sm.pct_slope, cvt.cv, zrt.run AS zero_run,
+         CASE WHEN p.y2019 <> 0 THEN 100.0 * p.y2020 / p.y2019 END AS pct_2020,
+         CASE WHEN p.y2019 <> 0 THEN 100.0 * p.y2021 / p.y2019 END AS pct_2021
+  FROM ids i LEFT JOIN sm ON sm.series_id = i.series_id LEFT JOIN cvt ON cvt.series_id = i.series_id
+  LEFT JOIN zrt ON zrt.series_id = i.series_id LEFT JOIN imp_sums p ON p.series_id = i.series_id
+)"""
+
+
+# Strength, slope, CV and zero run per training series with its shock impact.
+SERIES_SCORECARD_SQL = "WITH " + _scorecard_ctes() + "\nSELECT * FROM sc"
+
+# The leading series of each dimension on four scorecard metrics.
+DIMENSION_LEADERS_SQL = (
+    "WITH "
+    + _scorecard_ctes()
+    + """,
+m AS (
+  SELECT split_part(series_id, '=', 1) AS dimension, 'most_seasonal' AS metric, series_id, strength AS value,
+         NULL::INT AS zero_run FROM sc WHERE strength IS NOT NULL
+  UNION ALL SELECT split_part(series_id, '=', 1), 'fastest_growing', series_id, abs(slope), NULL FROM sc
+            WHERE slope IS NOT NULL
+  UNION ALL SELECT split_part(series_id, '=', 1), 'most_volatile', series_id, cv, NULL FROM sc WHERE cv IS NOT NULL
+  UNION ALL SELECT split_part(series_id, '=', 1), 'hardest_hit', series_id, 100 - pct_2020, zero_run FROM sc
+            WHERE pct_2020 IS NOT NULL
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY dimension, metric ORDER BY value DESC, series_id) AS rk
+  FROM m WHERE dimension IN ('entry_mode', 'country', 'border_post')
+)
+SELECT dimension, metric, series_id, value, zero_run FROM r WHERE rk = 1
+"""
+)
+
+
+def _findings_sql() -> str:
+    from almanac.plans.evaluation import BASELINE_CHECK_SQL
+    from almanac.plans.profiling import CATEGORY_SHARES_SQL
+
+    return (
+        "WITH "
+        + _scorecard_ctes()
+        + f""",
+shares AS ({CATEGORY_SHARES_SQL}),
+base AS ({BASELINE_CHECK_SQL}),
+tops AS (
+  SELECT 'most_volatile' AS rule, series_id, cv AS value FROM sc WHERE cv IS NOT NULL
+  UNION ALL SELECT 'hardest_hit', series_id, 100 - pct_2020 FROM sc WHERE pct_2020 IS NOT NULL
+  UNION ALL SELECT 'top_growth', series_id, pct_slope FROM sc WHERE pct_slope IS NOT NULL
+),
+best AS (
+  SELECT rule, series_id, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY rule ORDER BY value DESC, series_id) AS rk FROM tops
+  ) WHERE rk = 1
+)
+SELECT rule, series_id, value FROM best
+UNION ALL
+SELECT 'long_zero_run', series_id, zero_run::DOUBLE FROM sc
+WHERE zero_run >= 6 AND series_id NOT IN (SELECT series_id FROM best WHERE rule = 'hardest_hit')
+UNION ALL
+SELECT 'dominant_member', 'entry_mode=' || member, pct FROM shares WHERE rank = 1
+UNION ALL
+SELECT 'naive_matches_sarima', series_key, naive_rmse FROM base WHERE naive_holds
+"""
+    )
+
+
+# Rule-based findings over the scorecard, the entry-mode shares and the naive-versus-ARIMA check.
+FINDINGS_SQL = _findings_sql()
