@@ -372,3 +372,10 @@ def measure_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Facts as ``ts, y`` with the measure cleaned (NaN as NULL)."""
     facts = arrivals(spark, folder)
     return facts.select(month_start("year", "month_no").alias("ts"), clean_measure("travellers").alias("y"))
+
+
+# Slugs of the distinct countries: accents stripped (decomposed, combining marks dropped), white space as "_".
+SLUGIFY_SQL = """
+SELECT DISTINCT country, regexp_replace(strip_accents(country), '\\s', '_', 'g') AS slug
+FROM arrivals WHERE country IS NOT NULL
+"""
