@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from almanac.functions.columns import clean_measure, month_start, strip_blank
 from almanac.operators import decompose as D
 from almanac.operators import kernels as K
+from almanac.operators import shape_columns as SC
 from almanac.operators import shape_features as SF
 from almanac.operators.evaluate import acf_with_band, autocorrelations
 from almanac.operators.evaluate import coefficient_of_variation as cv_of
@@ -521,6 +522,17 @@ def series_features(spark: SparkSession, folder: str) -> DataFrame:
     return K.per_series(_train(spark, folder), _features_kernel, FEATURES_SCHEMA)
 
 
+def series_features_native(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight of the shape features computed with Spark windows and array functions alone.
+
+    Stretches between breaks, quantile motif entropy, the histogram and
+    Gaussian auto-mutual-information features and the autocorrelation
+    crossings (searched to lag 40), one row per series and feature; a check
+    on the per-series kernel of series_features.
+    """
+    return SC.by_expression(zscored(_train(spark, folder)))
+
+
 # ------------------------------------------------------------ scorecard and comparisons
 
 

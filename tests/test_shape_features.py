@@ -114,3 +114,21 @@ def test_kernel_agrees_with_spark_expressions(spark, small):
                 assert pd.isna(b)
             else:
                 assert a == pytest.approx(b, rel=1e-9, abs=1e-12), name
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_expression_features_agree_with_the_kernel(spark, data_dir, folder_name):
+    import os
+
+    folder = os.path.join(data_dir, folder_name)
+    kernel = diagnostics.series_features(spark, folder).toPandas()
+    native = diagnostics.series_features_native(spark, folder).toPandas()
+    assert native["feature"].nunique() == 8
+    both = native.merge(kernel, on=["series_id", "feature"], suffixes=("_n", "_k"))
+    assert len(both) == len(native)
+    for r in both.itertuples(index=False):
+        if pd.isna(r.value_n):
+            # NULL natively only where the kernel is undefined or the crossing lies beyond lag 40
+            assert pd.isna(r.value_k) or r.feature in ("CO_f1ecac", "CO_FirstMin_ac", "FC_LocalSimple_mean1_tauresrat")
+        else:
+            assert r.value_n == pytest.approx(r.value_k, rel=1e-9, abs=1e-12), (r.series_id, r.feature)
