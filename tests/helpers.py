@@ -28,6 +28,8 @@ def _norm(v):
         return None if math.isnan(v) else round(float(v), 6)
     if isinstance(v, np.integer):
         return int(v)
+    if isinstance(v, np.bool_):
+        return bool(v)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in list(v))
     if isinstance(v, pd.Timestamp):
@@ -53,6 +55,6 @@ def assert_same(spark_df, folder, sql, rel=1e-6):
     for x, y in zip(a, b):
         for u, v in zip(x, y):
             if isinstance(u, float) and isinstance(v, float):
-                assert abs(u - v) <= 1e-5 + rel * max(abs(u), abs(v)), (x, y)
+                assert u == v or abs(u - v) <= 1e-5 + rel * max(abs(u), abs(v)), (x, y)
             else:
                 assert u == v, (x, y)
