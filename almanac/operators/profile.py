@@ -292,7 +292,10 @@ def base_year_impact(
 ) -> DataFrame:
     """Comparable totals of later years as a percent of a base year; empty when the base is 0."""
     y = clean_measure(measure)
-    comp = facts.filter(F.col("traveller_type").isin(list(types)))
+    # Only the base and later years contribute, so the year filter reaches the scan.
+    comp = facts.filter(
+        F.col("traveller_type").isin(list(types)) & F.col("year").isin([base_year, *years])
+    )
     agg = comp.agg(
         F.coalesce(F.sum(F.when(F.col("year") == base_year, y)), F.lit(0.0)).alias("base"),
         *[
@@ -365,7 +368,12 @@ def member_impact(
     measure: str = "travellers",
     all_label: str = "ALL",
 ) -> DataFrame:
-    """Later-year totals as percent of a base year, per member and overall (all traveller types)."""
+    """Later-year totals as percent of a base year, per member and overall (all traveller types).
+
+    Only the base and later years are summed, so that filter reaches the scan; every member
+    of the whole table still gets a row (zeros when it has no rows in those years), from a
+    separate distinct over the one member column.
+    """
     y = clean_measure(measure)
     sums = [
         F.coalesce(F.sum(F.when(F.col("year") == base_year, y)), F.lit(0.0)).alias("base")
@@ -373,10 +381,27 @@ def member_impact(
         F.coalesce(F.sum(F.when(F.col("year") == yr, y)), F.lit(0.0)).alias(f"y{yr}")
         for yr in years
     ]
-    agg = facts.rollup(column).agg(*sums, F.grouping_id().alias("gid"))
+    in_years = facts.filter(F.col("year").isin([base_year, *years]))
+    agg = in_years.rollup(column).agg(*sums, F.grouping_id().alias("gid"))
     agg = agg.filter((F.col("gid") == 1) | F.col(column).isNotNull())
-    return agg.select(
-        F.when(F.col("gid") == 1, F.lit(all_label)).otherwise(F.col(column)).alias("member"),
+    members = facts.filter(F.col(column).isNotNull()).select(column).distinct()
+    overall = F.lit(all_label)
+    labelled = agg.select(
+        F.when(F.col("gid") == 1, overall).otherwise(F.col(column)).alias("member"),
+        "base",
+        *[F.col(f"y{yr}") for yr in years],
+    )
+    # A global aggregate always yields one row, so the overall key exists even when no row
+    # falls in the years (a rollup over no rows has no grand-total group).
+    keys = members.select(F.col(column).alias("member")).unionByName(
+        members.agg(F.count(F.lit(1)).alias("n")).select(overall.alias("member"))
+    )
+    full = keys.join(labelled, "member", "left").select(
+        "member",
+        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ["base", *[f"y{yr}" for yr in years]]],
+    )
+    return full.select(
+        "member",
         "base",
         *[F.col(f"y{yr}") for yr in years],
         *[F.try_divide(100.0 * F.col(f"y{yr}"), F.col("base")).alias(f"pct_{yr}") for yr in years],
