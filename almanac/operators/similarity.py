@@ -303,83 +303,3 @@ def ward_cuts(pdf: pd.DataFrame, ks) -> pd.DataFrame:
         order = {lab: i for i, lab in enumerate(sorted(first, key=lambda x: first[x]))}
         frames.append(pd.DataFrame({"key": pdf["key"], "k": k, "cluster": [order[x] for x in raw]}))
     return pd.concat(frames, ignore_index=True)
-
-
-def silhouette_scores(distances: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per-series silhouette from pair distances and ``series_key, cluster`` labels.
-
-    s = (b - a) / max(a, b); a series alone in its cluster scores 0.
-    """
-    both = distances.select("a", "b", "distance").unionByName(
-        distances.select(F.col("b").alias("a"), F.col("a").alias("b"), "distance")
-    )
-    la = labels.select(F.col("series_key").alias("a"), F.col("cluster").alias("ca"))
-    lb = labels.select(F.col("series_key").alias("b"), F.col("cluster").alias("cb"))
-    d = both.join(la, "a").join(lb, "b")
-    per = d.groupBy("a", "ca", "cb").agg(F.avg("distance").alias("m"))
-    agg = per.groupBy("a", "ca").agg(
-        F.max(F.when(F.col("ca") == F.col("cb"), F.col("m"))).alias("own"),
-        F.min(F.when(F.col("ca") != F.col("cb"), F.col("m"))).alias("other"),
-    )
-    s = F.when(
-        F.col("own").isNull(), F.lit(0.0)
-    ).otherwise(F.try_divide(F.col("other") - F.col("own"), F.greatest("own", "other")))
-    scored = agg.select(F.col("a").alias("series_key"), F.coalesce(s, F.lit(0.0)).alias("s"))
-    return labels.select("series_key").join(scored, "series_key", "left").select(
-        "series_key", F.coalesce("s", F.lit(0.0)).alias("s")
-    )
-
-
-def ward_merge(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """Ward agglomeration of weighted points down to ``k`` clusters; returns a label per point.
-
-    The merge cost of clusters A and B is the increase of the within-cluster
-    sum of squares, ``wA wB / (wA + wB) * |cA - cB|^2``. The cost matrix is
-    kept in NumPy and only the merged cluster's row is recomputed after each
-    merge. Ties go to the pair with the smaller indices.
-    """
-    n = len(points)
-    cent = points.astype(float).copy()
-    w = weights.astype(float).copy()
-    alive = np.ones(n, dtype=bool)
-    owner = np.arange(n)
-
-    def costs(i):
-        diff = cent - cent[i]
-        c = w * w[i] / (w + w[i]) * np.einsum("ij,ij->i", diff, diff)
-        c[~alive] = np.inf
-        c[i] = np.inf
-        return c
-
-    D = np.full((n, n), np.inf)
-    for i in range(n):
-        D[i] = costs(i)
-    clusters = n
-    while clusters > k:
-        flat = int(np.argmin(np.triu(D, 1) + np.tril(np.full((n, n), np.inf))))
-        a, b = divmod(flat, n)
-        cent[a] = (w[a] * cent[a] + w[b] * cent[b]) / (w[a] + w[b])
-        w[a] += w[b]
-        alive[b] = False
-        owner[owner == b] = a
-        D[b, :] = np.inf
-        D[:, b] = np.inf
-        row = costs(a)
-        D[a, :] = row
-        D[:, a] = row
-        clusters -= 1
-    roots = sorted(set(owner.tolist()))
-    index = {r: i for i, r in enumerate(roots)}
-    return np.array([index[o] for o in owner])
-
-
-def ward_labels(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Ward labels for ``key, vec, weight`` rows, numbered by each cluster's smallest key."""
-    pdf = pdf.sort_values("key").reset_index(drop=True)
-    pts = np.vstack(pdf["vec"].to_numpy())
-    raw = ward_merge(pts, pdf["weight"].to_numpy(dtype=float), k)
-    first = {}
-    for lab, key in zip(raw, pdf["key"]):
-        first.setdefault(lab, key)
-    order = {lab: i for i, lab in enumerate(sorted(first, key=lambda x: first[x]))}
-    return pd.DataFrame({"key": pdf["key"], "cluster": [order[x] for x in raw]})
