@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almanac.operators import similarity as S
+from almanac.plans.common import write_table
 from almanac.sources import tables
 
 CENTROID_CAP = 2000
@@ -277,26 +278,40 @@ def sampled_silhouette(spark: SparkSession, folder: str, k: int = 3, sample: int
     )
 
 
-def approx_closest_pairs(spark: SparkSession, folder: str, k: int = 4, radius: float = 3.0, seed: int = 42) -> DataFrame:
+def approx_closest_pairs(
+    spark: SparkSession, folder: str, k: int = 4, radius: float = 3.0, seed: int = 42, widenings: int = 3
+) -> DataFrame:
     """Nearest pairs by locality-sensitive hashing (random projections), for very large panels.
 
     Candidate pairs share a hash bucket in at least one of the tables; their
-    exact distances are computed and the k smallest kept. Pairs further
-    apart than ``radius`` are not reported.
+    exact distances are computed and the k smallest kept. When fewer than k
+    candidate pairs lie within ``radius``, the radius is doubled (at most
+    ``widenings`` times) and then the exact blocked all-pairs search answers,
+    so the result never holds fewer pairs than exist. ``exact`` tells which
+    path answered.
     """
     from pyspark.ml.feature import BucketedRandomProjectionLSH
 
-    z, _ = z_matrix(spark, folder)
-    vec = z.select("series_key", array_to_vector("z").alias("v"))
-    lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=radius, numHashTables=4, seed=seed)
-    model = lsh.fit(vec)
-    joined = model.approxSimilarityJoin(vec, vec, radius, distCol="distance")
-    pairs = joined.select(
-        F.col("datasetA.series_key").alias("a"), F.col("datasetB.series_key").alias("b"), "distance"
-    ).filter(F.col("a") < F.col("b")).distinct()
-    top = pairs.orderBy("distance", "a", "b").limit(k)
+    z, n = z_matrix(spark, folder)
+    wanted = min(k, n * (n - 1) // 2)
     w = Window.orderBy("distance", "a", "b")
-    return top.select(F.row_number().over(w).alias("rank"), "a", "b", "distance")
+    vec = z.select("series_key", array_to_vector("z").alias("v")).persist()
+    try:
+        r = radius
+        for _ in range(widenings + 1):
+            lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=r, numHashTables=4, seed=seed)
+            joined = lsh.fit(vec).approxSimilarityJoin(vec, vec, r, distCol="distance")
+            pairs = joined.select(
+                F.col("datasetA.series_key").alias("a"), F.col("datasetB.series_key").alias("b"), "distance"
+            ).filter(F.col("a") < F.col("b")).distinct()
+            top = write_table(spark, pairs.orderBy("distance", "a", "b").limit(k), "lsh-pairs")
+            if top.count() >= wanted:
+                return top.select(F.row_number().over(w).alias("rank"), "a", "b", "distance", F.lit(False).alias("exact"))
+            r *= 2
+    finally:
+        vec.unpersist()
+    exact = closest_pairs(spark, folder, k)
+    return exact.select("rank", "a", "b", "distance", F.lit(True).alias("exact"))
 
 
 def similarity_report(spark: SparkSession, folder: str) -> DataFrame:
