@@ -7,7 +7,7 @@ measure column is cleaned once: NaN is treated like NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,7 @@ from almanac.functions.columns import (
     strip_blank,
 )
 from almanac.operators.quantiles import exact_quantiles
+from almanac.session import checkpoint_root
 
 DERIVED_COLUMNS = ("month",)
 
@@ -53,15 +54,56 @@ def null_counts(facts: DataFrame) -> DataFrame:
     return wide.select(F.inline(F.array(*pairs)))
 
 
+def _fingerprint_value(df: DataFrame, name: str) -> Column:
+    """The column as grouping compares it: -0.0 and 0.0 are one value (NaN hashes alike already)."""
+    c = F.col(f"`{name}`")
+    if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
+        return F.when(c == 0, F.lit(0).cast(df.schema[name].dataType)).otherwise(c)
+    return c
+
+
+def repeated_combinations(df: DataFrame, columns, broadcast_rows: int = 2_000_000) -> DataFrame:
+    """``*columns, c`` for every combination of ``columns`` held by more than one row, exactly.
+
+    A first pass shuffles only a 96-bit fingerprint of each row (xxhash64 and
+    murmur3 of the values) and keeps the fingerprints seen more than once. A
+    second pass semi-joins the rows to those candidates and groups them by
+    their full values, so a fingerprint collision can never merge two distinct
+    combinations. The candidates are checkpointed and counted first: up to
+    ``broadcast_rows`` fingerprints (12 bytes each) are broadcast and no full
+    row is shuffled; beyond that the semi-join shuffles, and its partitioning
+    on the fingerprint also serves the final grouping. Grouping treats
+    NULL = NULL and NaN = NaN; partial aggregates collapse a hot combination
+    before either shuffle.
+    """
+    columns = list(columns)
+    values = [_fingerprint_value(df, c) for c in columns]
+    marked = df.select(
+        *[F.col(f"`{c}`") for c in columns],
+        F.xxhash64(*values).alias("_fp1"),
+        F.hash(*values).alias("_fp2"),
+    )
+    checkpoint_root(df.sparkSession)
+    candidates = (
+        marked.groupBy("_fp1", "_fp2")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > 1)
+        .select("_fp1", "_fp2")
+        .checkpoint()
+    )
+    if candidates.count() <= broadcast_rows:
+        candidates = F.broadcast(candidates)
+    rows = marked.join(candidates, ["_fp1", "_fp2"], "left_semi")
+    counted = rows.groupBy("_fp1", "_fp2", *[F.col(f"`{c}`") for c in columns]).agg(F.count(F.lit(1)).alias("c"))
+    return counted.filter(F.col("c") > 1).drop("_fp1", "_fp2")
+
+
 def exact_duplicates(facts: DataFrame) -> DataFrame:
     """Rows beyond the first of each identical row, and how many rows repeat.
 
-    Grouping keys treat NULL = NULL and NaN = NaN; the partial aggregate
-    collapses copies before the shuffle, so a hot group stays cheap.
+    Grouping keys treat NULL = NULL and NaN = NaN; see ``repeated_combinations``.
     """
-    counted = facts.groupBy(*[F.col(f"`{c}`") for c in facts.columns]).agg(
-        F.count(F.lit(1)).alias("c")
-    )
+    counted = repeated_combinations(facts, facts.columns)
     return counted.agg(
         F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).cast("long").alias("duplicate_rows"),
         F.count_if(F.col("c") > 1).cast("long").alias("groups"),
@@ -261,6 +303,8 @@ def repeated_keys(facts: DataFrame, keys=REPEATED_KEY_COLUMNS) -> DataFrame:
     for k in keys:
         c = F.col(k).isNotNull()
         not_null = c if not_null is None else not_null & c
+    # Narrow, low-cardinality keys: the map-side partial aggregate already shrinks the rows,
+    # so one grouping beats the fingerprint pass used for whole rows.
     counted = facts.filter(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("c"))
     rep = counted.filter(F.col("c") > 1)
     return rep.agg(
