@@ -7,6 +7,9 @@ measure column is cleaned once: NaN is treated like NULL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,34 +27,64 @@ from almanac.session import checkpoint_root
 DERIVED_COLUMNS = ("month",)
 
 
+class OneRowPart(NamedTuple):
+    """A one-row profile section: aggregate expressions and the projection that finishes it.
+
+    Aliases are unique across parts, so any set of parts can share one
+    ``agg`` (one scan of the facts); ``finish`` turns the aggregated row into
+    the section's rows.
+    """
+
+    aggs: list
+    finish: Callable[[DataFrame], DataFrame]
+
+
+def run_part(facts: DataFrame, part: OneRowPart) -> DataFrame:
+    return part.finish(facts.agg(*part.aggs))
+
+
 def _double(v):
     return F.lit(v).cast("double")
 
 
-def table_shape(facts: DataFrame) -> DataFrame:
+def table_shape_part(facts: DataFrame) -> OneRowPart:
     n_cols = len(facts.columns)
     n_src = len([c for c in facts.columns if c not in DERIVED_COLUMNS])
-    return facts.agg(F.count(F.lit(1)).alias("rows")).select(
-        "rows", F.lit(n_cols).alias("columns"), F.lit(n_src).alias("source_columns")
+    return OneRowPart(
+        [F.count(F.lit(1)).alias("shape_rows")],
+        lambda wide: wide.select(
+            F.col("shape_rows").alias("rows"), F.lit(n_cols).alias("columns"), F.lit(n_src).alias("source_columns")
+        ),
     )
 
 
-def null_counts(facts: DataFrame) -> DataFrame:
-    """Missing values per column (NaN counts as missing in double columns) and in total."""
+def table_shape(facts: DataFrame) -> DataFrame:
+    return run_part(facts, table_shape_part(facts))
+
+
+def null_counts_part(facts: DataFrame) -> OneRowPart:
     exprs = []
-    for f in facts.schema.fields:
+    for i, f in enumerate(facts.schema.fields):
         c = F.col(f"`{f.name}`")
         missing = c.isNull()
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             missing = missing | F.isnan(c)
-        exprs.append(F.count_if(missing).alias(f.name))
-    wide = facts.agg(*exprs)
+        exprs.append(F.count_if(missing).alias(f"nulls_{i}"))
     names = [f.name for f in facts.schema.fields]
-    total = sum((F.col(f"`{n}`") for n in names[1:]), F.col(f"`{names[0]}`"))
-    wide = wide.select(*[F.col(f"`{n}`") for n in names], total.alias("__all__"))
-    pairs = [F.struct(F.lit(n).alias("column_name"), F.col(f"`{n}`").alias("missing")) for n in names]
-    pairs.append(F.struct(F.lit("ALL").alias("column_name"), F.col("__all__").alias("missing")))
-    return wide.select(F.inline(F.array(*pairs)))
+
+    def finish(wide: DataFrame) -> DataFrame:
+        cols = [F.col(f"nulls_{i}") for i in range(len(names))]
+        total = sum(cols[1:], cols[0])
+        pairs = [F.struct(F.lit(n).alias("column_name"), c.alias("missing")) for n, c in zip(names, cols)]
+        pairs.append(F.struct(F.lit("ALL").alias("column_name"), total.alias("missing")))
+        return wide.select(F.inline(F.array(*pairs)))
+
+    return OneRowPart(exprs, finish)
+
+
+def null_counts(facts: DataFrame) -> DataFrame:
+    """Missing values per column (NaN counts as missing in double columns) and in total."""
+    return run_part(facts, null_counts_part(facts))
 
 
 def _fingerprint_value(df: DataFrame, name: str) -> Column:
@@ -110,28 +143,60 @@ def exact_duplicates(facts: DataFrame) -> DataFrame:
     )
 
 
-def zero_negative_counts(facts: DataFrame, measure: str = "travellers") -> DataFrame:
+def zero_negative_part(measure: str = "travellers") -> OneRowPart:
     y = clean_measure(measure)
-    return facts.agg(
-        F.count_if(y == 0).alias("zeros"),
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(y < 0).alias("negatives"),
-    ).select(
-        "zeros",
-        F.try_divide(100.0 * F.col("zeros"), F.col("_n")).alias("pct_zeros"),
-        "negatives",
+    return OneRowPart(
+        [
+            F.count_if(y == 0).alias("zn_zeros"),
+            F.count(F.lit(1)).alias("zn_n"),
+            F.count_if(y < 0).alias("zn_negatives"),
+        ],
+        lambda wide: wide.select(
+            F.col("zn_zeros").alias("zeros"),
+            F.try_divide(100.0 * F.col("zn_zeros"), F.col("zn_n")).alias("pct_zeros"),
+            F.col("zn_negatives").alias("negatives"),
+        ),
     )
 
 
+def zero_negative_counts(facts: DataFrame, measure: str = "travellers") -> DataFrame:
+    return run_part(facts, zero_negative_part(measure))
+
+
+def moments_part(measure: str = "travellers") -> OneRowPart:
+    """Count, mean, sample sd, min and max of the measure's valid values (``mo_*``)."""
+    x = clean_measure(measure)
+    return OneRowPart(
+        [
+            F.count(x).alias("mo_n"),
+            F.avg(x).alias("mo_mean"),
+            F.stddev_samp(x).alias("mo_sd"),
+            F.min(x).alias("mo_lo"),
+            F.max(x).alias("mo_hi"),
+        ],
+        lambda wide: wide.select("mo_n", "mo_mean", "mo_sd", "mo_lo", "mo_hi"),
+    )
+
+
+def moments_of(row) -> dict:
+    """The ``n, mean, sd, lo, hi`` of an aggregated row holding ``moments_part``."""
+    return {k: row[f"mo_{k}"] for k in ("n", "mean", "sd", "lo", "hi")}
+
+
 def measure_values(facts: DataFrame, measure: str = "travellers") -> DataFrame:
     """The measure's valid values (not NULL, not NaN) as column ``x``."""
     return facts.select(clean_measure(measure).alias("x")).filter(F.col("x").isNotNull())
 
 
-def tukey_outliers(facts: DataFrame, measure: str = "travellers", k: float = 1.5) -> DataFrame:
-    """Upper Tukey fence from exact quartiles and the values strictly above it."""
+def tukey_outliers(
+    facts: DataFrame, measure: str = "travellers", k: float = 1.5, quartiles=None
+) -> DataFrame:
+    """Upper Tukey fence from exact quartiles and the values strictly above it.
+
+    ``quartiles`` may pass exact (q1, q3) already computed, e.g. by ``describe_measure``.
+    """
     values = measure_values(facts, measure)
-    q1, q3 = exact_quantiles(values, "x", [0.25, 0.75])
+    q1, q3 = quartiles if quartiles is not None else exact_quantiles(values, "x", [0.25, 0.75])
     return _fence_counts(values, q1, q3, k)
 
 
@@ -167,32 +232,28 @@ def rows_per_year(facts: DataFrame) -> DataFrame:
     return facts.groupBy("year").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def describe_measure(facts: DataFrame, measure: str = "travellers") -> DataFrame:
-    """Count, mean, sample sd, min, exact quartiles and max of the valid values."""
+def describe_measure(facts: DataFrame, measure: str = "travellers", stats=None, quartiles=None) -> DataFrame:
+    """Count, mean, sample sd, min, exact quartiles and max of the valid values.
+
+    The moments come from one aggregate (or ``stats``, a ``moments_of`` dict
+    already computed); the quartiles from distributed narrowing (or
+    ``quartiles``). The one-row result is built from those values, so the
+    facts are not scanned again for it.
+    """
     values = measure_values(facts, measure)
-    stats = values.agg(
-        F.count("x").alias("n"),
-        F.avg("x").alias("mean"),
-        F.stddev_samp("x").alias("sd"),
-        F.min("x").alias("lo"),
-        F.max("x").alias("hi"),
-    ).first()
-    qs = exact_quantiles(values, "x", [0.25, 0.5, 0.75], stats=stats)
-    return values.agg(
-        F.count("x").alias("n"),
-        F.avg("x").alias("mean"),
-        F.stddev_samp("x").alias("sd"),
-        F.min("x").alias("min"),
-        F.max("x").alias("max"),
-    ).select(
-        F.col("n").cast("long"),
-        "mean",
-        "sd",
-        "min",
+    if stats is None:
+        stats = moments_of(facts.agg(*moments_part(measure).aggs).first())
+    qs = quartiles if quartiles is not None else exact_quantiles(values, "x", [0.25, 0.5, 0.75], stats=stats)
+    one = facts.sparkSession.range(1)
+    return one.select(
+        F.lit(stats["n"]).cast("long").alias("n"),
+        _double(stats["mean"]).alias("mean"),
+        _double(stats["sd"]).alias("sd"),
+        _double(stats["lo"]).alias("min"),
         _double(qs[0]).alias("q25"),
         _double(qs[1]).alias("median"),
         _double(qs[2]).alias("q75"),
-        "max",
+        _double(stats["hi"]).alias("max"),
     )
 
 
@@ -274,23 +335,32 @@ def break_evidence(
     measure: str = "travellers",
 ) -> DataFrame:
     """Distinct members before and from a cut year, and one category's totals either side."""
+    return run_part(facts, break_evidence_part(cut_year, column, category_column, category, measure))
+
+
+def break_evidence_part(
+    cut_year: int = 2023,
+    column: str = "country",
+    category_column: str = "traveller_type",
+    category: str = "Viajero",
+    measure: str = "travellers",
+) -> OneRowPart:
     y = clean_measure(measure)
     is_cat = F.col(category_column) == category
-    return facts.agg(
-        F.count_distinct(F.when(F.col("year") < cut_year, F.col(column))).alias("countries_before"),
-        F.count_distinct(F.when(F.col("year") >= cut_year, F.col(column))).alias("countries_after"),
-        F.coalesce(F.sum(F.when(is_cat & (F.col("year") == cut_year - 1), y)), F.lit(0.0)).alias(
-            "viajero_prior"
-        ),
-        F.coalesce(F.sum(F.when(is_cat & (F.col("year") == cut_year), y)), F.lit(0.0)).alias(
-            "viajero_cut"
+    return OneRowPart(
+        [
+            F.count_distinct(F.when(F.col("year") < cut_year, F.col(column))).alias("br_before"),
+            F.count_distinct(F.when(F.col("year") >= cut_year, F.col(column))).alias("br_after"),
+            F.coalesce(F.sum(F.when(is_cat & (F.col("year") == cut_year - 1), y)), F.lit(0.0)).alias("br_prior"),
+            F.coalesce(F.sum(F.when(is_cat & (F.col("year") == cut_year), y)), F.lit(0.0)).alias("br_cut"),
+        ],
+        lambda wide: wide.select(
+            F.lit(cut_year).alias("cut_year"),
+            F.col("br_before").cast("long").alias("countries_before"),
+            F.col("br_after").cast("long").alias("countries_after"),
+            F.col("br_prior").alias("viajero_prior"),
+            F.col("br_cut").alias("viajero_cut"),
         ),
-    ).select(
-        F.lit(cut_year).alias("cut_year"),
-        F.col("countries_before").cast("long"),
-        F.col("countries_after").cast("long"),
-        "viajero_prior",
-        "viajero_cut",
     )
 
 
@@ -315,15 +385,22 @@ def repeated_keys(facts: DataFrame, keys=REPEATED_KEY_COLUMNS) -> DataFrame:
 
 def sentinel_audit(facts: DataFrame, column: str = "region_two", sentinel: str = "0") -> DataFrame:
     """Rows whose stripped value equals the unassigned sentinel, their share and years."""
+    return run_part(facts, sentinel_part(column, sentinel))
+
+
+def sentinel_part(column: str = "region_two", sentinel: str = "0") -> OneRowPart:
     marked = strip_blank(column) == sentinel
-    return facts.agg(
-        F.count_if(marked).alias("rows"),
-        F.count(F.lit(1)).alias("_n"),
-        F.sort_array(F.collect_set(F.when(marked, F.col("year")))).alias("years"),
-    ).select(
-        F.col("rows").cast("long"),
-        F.try_divide(100.0 * F.col("rows"), F.col("_n")).alias("pct"),
-        F.col("years").cast("array<int>"),
+    return OneRowPart(
+        [
+            F.count_if(marked).alias("sn_rows"),
+            F.count(F.lit(1)).alias("sn_n"),
+            F.sort_array(F.collect_set(F.when(marked, F.col("year")))).alias("sn_years"),
+        ],
+        lambda wide: wide.select(
+            F.col("sn_rows").cast("long").alias("rows"),
+            F.try_divide(100.0 * F.col("sn_rows"), F.col("sn_n")).alias("pct"),
+            F.col("sn_years").cast("array<int>").alias("years"),
+        ),
     )
 
 
@@ -335,42 +412,62 @@ def base_year_impact(
     measure: str = "travellers",
 ) -> DataFrame:
     """Comparable totals of later years as a percent of a base year; empty when the base is 0."""
-    y = clean_measure(measure)
     # Only the base and later years contribute, so the year filter reaches the scan.
     comp = facts.filter(
         F.col("traveller_type").isin(list(types)) & F.col("year").isin([base_year, *years])
     )
-    agg = comp.agg(
-        F.coalesce(F.sum(F.when(F.col("year") == base_year, y)), F.lit(0.0)).alias("base"),
-        *[
-            F.coalesce(F.sum(F.when(F.col("year") == yr, y)), F.lit(0.0)).alias(f"y{yr}")
-            for yr in years
-        ],
-    )
-    rows = F.array(
-        *[F.struct(F.lit(yr).alias("year"), F.col(f"y{yr}").alias("total")) for yr in years]
-    )
-    return (
-        agg.filter(F.col("base") != 0)
-        .select("base", F.inline(rows))
-        .select(
-            "year",
-            F.lit(base_year).alias("base_year"),
-            "base",
-            "total",
-            (100.0 * F.col("total") / F.col("base")).alias("pct"),
+    return run_part(comp, base_year_impact_part(base_year, years, types, measure))
+
+
+def base_year_impact_part(
+    base_year: int = 2019, years=(2020, 2021), types=COMPARABLE_TYPES, measure: str = "travellers"
+) -> OneRowPart:
+    y = clean_measure(measure)
+    comparable = F.col("traveller_type").isin(list(types))
+    aggs = [F.coalesce(F.sum(F.when(comparable & (F.col("year") == base_year), y)), F.lit(0.0)).alias("im_base")]
+    aggs += [
+        F.coalesce(F.sum(F.when(comparable & (F.col("year") == yr), y)), F.lit(0.0)).alias(f"im_{yr}")
+        for yr in years
+    ]
+    rows = F.array(*[F.struct(F.lit(yr).alias("year"), F.col(f"im_{yr}").alias("total")) for yr in years])
+
+    def finish(wide: DataFrame) -> DataFrame:
+        return (
+            wide.filter(F.col("im_base") != 0)
+            .select(F.col("im_base").alias("base"), F.inline(rows))
+            .select(
+                "year",
+                F.lit(base_year).alias("base_year"),
+                "base",
+                "total",
+                (100.0 * F.col("total") / F.col("base")).alias("pct"),
+            )
         )
+
+    return OneRowPart(aggs, finish)
+
+
+def log_bounds_part(measure: str = "travellers") -> OneRowPart:
+    """Smallest and largest ln(1 + measure) (``lh_lo``, ``lh_hi``)."""
+    x = F.log1p(clean_measure(measure))
+    return OneRowPart(
+        [F.min(x).alias("lh_lo"), F.max(x).alias("lh_hi")], lambda wide: wide.select("lh_lo", "lh_hi")
     )
 
 
 def log_histogram(
-    spark: SparkSession, facts: DataFrame, bins: int = 50, measure: str = "travellers"
+    spark: SparkSession, facts: DataFrame, bins: int = 50, measure: str = "travellers", bounds=None
 ) -> DataFrame:
-    """Equal-width bins of ln(1 + measure); every bin listed, empty ones with count 0."""
+    """Equal-width bins of ln(1 + measure); every bin listed, empty ones with count 0.
+
+    ``bounds`` may pass (lo, hi) already aggregated with ``log_bounds_part``.
+    """
     y = clean_measure(measure)
     xs = facts.select(F.log1p(y).alias("x")).filter(F.col("x").isNotNull())
-    b = xs.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
-    lo, hi = b["lo"], b["hi"]
+    if bounds is None:
+        b = facts.agg(*log_bounds_part(measure).aggs).first()
+        bounds = (b["lh_lo"], b["lh_hi"])
+    lo, hi = bounds
     spine = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     if lo is None:
         return spine.select(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from almanac.operators import fits as FT
 from almanac.operators import profile as A
+from almanac.operators.quantiles import exact_quantiles
 from almanac.plans import diagnostics, evaluation, forecasting, neural
 from almanac.plans.common import arrivals
 
@@ -42,13 +43,27 @@ def profile_report(spark: SparkSession, folder: str) -> DataFrame:
     monthly_totals.
     """
     facts = arrivals(spark, folder)
+    # The one-row sections share a single aggregate, i.e. one scan of the facts; the
+    # quartiles are narrowed once for both the description and the Tukey fence. The break
+    # evidence keeps its own narrow scan: its exact distinct counts would make Spark expand
+    # every row for all the other aggregates too.
+    shape, nulls, zeros = A.table_shape_part(facts), A.null_counts_part(facts), A.zero_negative_part()
+    sentinel, impact = A.sentinel_part(), A.base_year_impact_part()
+    moments, bounds = A.moments_part(), A.log_bounds_part()
+    fused = [shape, nulls, zeros, sentinel, impact, moments, bounds]
+    wide_df = facts.agg(*[a for part in fused for a in part.aggs])
+    row = wide_df.first()
+    wide = spark.createDataFrame([row], wide_df.schema)
+    stats = A.moments_of(row)
+    q25, median, q75 = exact_quantiles(A.measure_values(facts), "x", [0.25, 0.5, 0.75], stats=stats)
     parts = [
-        _wide(A.table_shape(facts), "shape", ["rows", "columns", "source_columns"]),
-        _long(A.null_counts(facts), "nulls", F.col("column_name"), "missing"),
+        _wide(shape.finish(wide), "shape", ["rows", "columns", "source_columns"]),
+        _long(nulls.finish(wide), "nulls", F.col("column_name"), "missing"),
         _wide(A.exact_duplicates(facts), "duplicates", ["duplicate_rows", "groups"]),
-        _wide(A.zero_negative_counts(facts), "zeros", ["zeros", "pct_zeros", "negatives"]),
-        _wide(A.tukey_outliers(facts), "outliers", ["q1", "q3", "fence", "outliers", "pct_outliers"]),
-        _wide(A.describe_measure(facts), "describe", ["n", "mean", "sd", "min", "q25", "median", "q75", "max"]),
+        _wide(zeros.finish(wide), "zeros", ["zeros", "pct_zeros", "negatives"]),
+        _wide(A.tukey_outliers(facts, quartiles=(q25, q75)), "outliers", ["q1", "q3", "fence", "outliers", "pct_outliers"]),
+        _wide(A.describe_measure(facts, stats=stats, quartiles=(q25, median, q75)), "describe",
+              ["n", "mean", "sd", "min", "q25", "median", "q75", "max"]),
         _long(A.rows_per_year(facts), "rows_per_year", F.col("year"), "rows"),
         _long(A.category_shares(facts, "entry_mode"), "mode_shares", F.col("member"), "total",
               F.format_string("pct=%.6f rank=%d", F.col("pct"), F.col("rank"))),
@@ -57,9 +72,9 @@ def profile_report(spark: SparkSession, folder: str) -> DataFrame:
         _wide(A.break_evidence(facts, 2023), "break",
               ["countries_before", "countries_after", "viajero_prior", "viajero_cut"]),
         _wide(A.repeated_keys(facts), "repeated_keys", ["repeated_combinations", "rows_in_repeated"]),
-        _long(A.sentinel_audit(facts), "sentinel", "rows", "rows", F.array_join(F.col("years").cast("array<string>"), ",")),
-        _long(A.base_year_impact(facts), "shock_impact", F.col("year"), "pct"),
-        _long(A.log_histogram(spark, facts, 50), "log_histogram", F.col("bin"), "count",
+        _long(sentinel.finish(wide), "sentinel", "rows", "rows", F.array_join(F.col("years").cast("array<string>"), ",")),
+        _long(impact.finish(wide), "shock_impact", F.col("year"), "pct"),
+        _long(A.log_histogram(spark, facts, 50, bounds=(row["lh_lo"], row["lh_hi"])), "log_histogram", F.col("bin"), "count",
               F.format_string("[%.6f, %.6f)", F.col("lower"), F.col("upper"))),
         _long(A.period_totals(facts), "monthly_totals", F.date_format("month", "yyyy-MM"), "total",
               F.format_string("comparable=%.6f", F.col("comparable"))),
