@@ -18,6 +18,7 @@ from almanac.operators import decompose as D
 from almanac.operators import kernels as K
 from almanac.operators import shape_columns as SC
 from almanac.operators import shape_features as SF
+from almanac.operators import stationarity as ST
 from almanac.operators.evaluate import acf_with_band, autocorrelations
 from almanac.operators.evaluate import coefficient_of_variation as cv_of
 from almanac.operators.panel import longest_zero_run
@@ -300,21 +301,13 @@ def pacf(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ stationarity kernels
 
 
-def _kpss_kernel(key, a):
-    stat, lags, p, sat = K.kpss(a["y"].astype(float))
-    return [{
-        "series_id": key, "stat": stat, "lags": lags, "p": p, "saturated": sat,
-        "stationary": None if p is None else bool(p > ALPHA), "p_text": K.kpss_text(p, sat),
-    }]
-
-
 def kpss_test(spark: SparkSession, folder: str) -> DataFrame:
-    """KPSS level-stationarity test per training series with automatic lag choice."""
-    return K.per_series(
-        _train(spark, folder),
-        _kpss_kernel,
-        "series_id string, stat double, lags int, p double, saturated boolean, stationary boolean, p_text string",
-    )
+    """KPSS level-stationarity test per training series with automatic lag choice.
+
+    Computed with array expressions over each series' ordered values (no Python worker); the
+    NumPy kernel of the same test serves the joint tests, which need the ADF kernel anyway.
+    """
+    return ST.kpss_level(_train(spark, folder), alpha=ALPHA)
 
 
 def _adf_kernel(key, a):
