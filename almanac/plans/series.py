@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from almanac.functions.columns import clean_measure, month_start
 from almanac.operators import panel as P
-from almanac.plans.common import arrivals, panel, period_marks_of
+from almanac.plans.common import arrivals, panel, period_marks_of, write_table
 
 
 def build_panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,15 +290,34 @@ FROM spine s, months
 )
 
 
-def seasonal_naive(spark: SparkSession, folder: str, period: int = 12) -> DataFrame:
-    """Each series' last ``period`` training months repeated over the test horizon."""
+def seasonal_naive_fit(spark: SparkSession, folder: str, period: int = 12):
+    """``(forecast, residuals)`` of the seasonal naive model; the residual rows are written.
+
+    The residuals ``y[t] - y[t - period]`` (t >= period) are the model's in-sample errors that
+    diagnostics such as the Ljung-Box test read; they are written once to the work area.
+    """
     from almanac.operators.forecast import seasonal_naive as naive
 
     built = panel(spark, folder)
-    forecast, _ = naive(built.train, built.calendar.n_test, period)
+    forecast, residuals = naive(built.train, built.calendar.n_test, period)
+    return forecast, write_table(spark, residuals, "seasonal-naive-residuals")
+
+
+def seasonal_naive(spark: SparkSession, folder: str, period: int = 12) -> DataFrame:
+    """Each series' last ``period`` training months repeated over the test horizon.
+
+    The in-sample residual rows are written beside it (see ``seasonal_naive_fit``).
+    """
+    forecast, _ = seasonal_naive_fit(spark, folder, period)
     return forecast
 
 
+def seasonal_naive_residuals(spark: SparkSession, folder: str, period: int = 12) -> DataFrame:
+    """The seasonal naive model's in-sample residuals ``y[t] - y[t - 12]`` for t >= 12, per series."""
+    _, residuals = seasonal_naive_fit(spark, folder, period)
+    return residuals
+
+
 SEASONAL_NAIVE_SQL = (
     "WITH "
     + PANEL_CTES
@@ -312,6 +331,16 @@ JOIN train tr ON tr.series_id = n.series_id AND tr.t = n.n - 12 + (steps.step -
 )
 
 
+SEASONAL_NAIVE_RESIDUALS_SQL = (
+    "WITH "
+    + PANEL_CTES
+    + """
+SELECT a.series_id, a.t, a.ts, a.y - b.y AS e
+FROM train a JOIN train b ON b.series_id = a.series_id AND b.t = a.t - 12
+"""
+)
+
+
 def naive_backtest(spark: SparkSession, folder: str, period: int = 12) -> DataFrame:
     """How well last year's pattern predicts each series: seasonal naive scored on the test months."""
     from almanac.operators.forecast import seasonal_naive as naive
