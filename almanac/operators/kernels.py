@@ -16,7 +16,6 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def per_series(df: DataFrame, kernel, schema: str, cols=("t", "y"), key: str = "series_id", **params) -> DataFrame:

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from almanac.functions.columns import clean_measure, month_start, strip_blank
+from almanac.functions.columns import clean_measure, strip_blank
 from almanac.operators import decompose as D
 from almanac.operators import kernels as K
 from almanac.operators import shape_columns as SC
