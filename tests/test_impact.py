@@ -1,0 +1,35 @@
+"""Impact figures keep every member, even one with no rows in the compared years."""
+
+from almanac.operators import profile as A
+
+SCHEMA = "year int, entry_mode string, traveller_type string, travellers double"
+
+
+def _by_member(df):
+    return {r["member"]: r.asDict() for r in df.collect()}
+
+
+def test_members_without_rows_in_the_years_keep_a_row(spark):
+    # Made-up facts: mode X appears only in 2015, NULL modes count only toward ALL.
+    rows = [
+        (2019, "Aérea", "Turista", 100.0),
+        (2020, "Aérea", "Turista", 25.0),
+        (2021, "Aérea", "Turista", float("nan")),
+        (2015, "X", "Turista", 7.0),
+        (2019, None, "Turista", 10.0),
+        (2020, None, "Turista", None),
+    ]
+    got = _by_member(A.member_impact(spark.createDataFrame(rows, SCHEMA)))
+    assert set(got) == {"Aérea", "X", "ALL"}
+    assert got["Aérea"]["base"] == 100.0 and got["Aérea"]["pct_2020"] == 25.0
+    assert got["Aérea"]["y2021"] == 0.0 and got["Aérea"]["pct_2021"] == 0.0
+    assert got["X"]["base"] == 0.0 and got["X"]["pct_2020"] is None
+    assert got["ALL"]["base"] == 110.0 and got["ALL"]["y2020"] == 25.0
+
+
+def test_no_rows_in_the_years_still_gives_the_overall_row(spark):
+    rows = [(2010, "Aérea", "Turista", 5.0), (2011, "Terrestre", "Turista", 1.0)]
+    got = _by_member(A.member_impact(spark.createDataFrame(rows, SCHEMA)))
+    assert set(got) == {"Aérea", "Terrestre", "ALL"}
+    assert all(r["base"] == 0.0 and r["pct_2020"] is None for r in got.values())
+    assert A.base_year_impact(spark.createDataFrame(rows, SCHEMA)).count() == 0
