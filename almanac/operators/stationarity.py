@@ -111,3 +111,70 @@ def kpss_level(series: DataFrame, key: str = "series_id", alpha: float = 0.05) -
         f"WHEN saturated AND p <= {KPSS_P[-1]} THEN '<0.01' "
         "ELSE format_string('%.4f', p) END AS p_text",
     )
+
+
+def _bind(value: str, name: str, body: str) -> str:
+    """SQL evaluating ``value`` once and using it as ``name`` inside ``body``.
+
+    Keeps the optimiser from inlining an array-valued column into a lambda,
+    where it would be recomputed on every access.
+    """
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def pacf_yule_walker(series: DataFrame, key: str = "series_id", value: str = "w", max_lags: int = 36) -> DataFrame:
+    """Partial autocorrelations by the Durbin-Levinson recursion, per series: ``key, lag, pacf, band``.
+
+    r_k = Σ e_t·e_(t−k) / Σ e² with e centred on the series mean; lags 1 to
+    min(max_lags, max(1, n div 2 − 1)); band = 1.96 / sqrt(n). The recursion runs as
+    one ``aggregate`` over the lags carrying (coefficients, innovation variance, outputs).
+    A constant or one-point series gives NULLs.
+    """
+    ordered = series.groupBy(key).agg(
+        F.transform(
+            F.array_sort(F.collect_list(F.struct(F.col("t").alias("t"), F.col(value).alias("y")))),
+            lambda s: F.coalesce(s["y"], F.lit(float("nan"))),
+        ).alias("x")
+    )
+    # The coefficient a_k is bound once per lag, like the arrays below.
+    step = (
+        "CASE WHEN s.v != 0 THEN (r[k] - aggregate(filter(sequence(0, k - 1), j -> j >= 1), 0D, "
+        "(acc, j) -> acc + s.phi[j] * r[k - j])) / s.v ELSE CAST('NaN' AS DOUBLE) END"
+    )
+    rec = (
+        "aggregate(sequence(1, lags), "
+        "named_struct('phi', array_repeat(0D, lags + 1), 'v', 1D, 'out', CAST(array() AS ARRAY<DOUBLE>)), "
+        "(s, k) -> "
+        + _bind(
+            step,
+            "a",
+            "named_struct("
+            "'phi', transform(sequence(0, lags), j -> CASE WHEN j = k THEN a "
+            "WHEN j >= 1 AND j < k THEN s.phi[j] - a * s.phi[k - j] ELSE s.phi[j] END), "
+            "'v', s.v * (1 - a * a), "
+            "'out', concat(s.out, array(a)))",
+        )
+        + ", s -> s.out)"
+    )
+    acf = "transform(sequence(0, lags), k -> aggregate(sequence(k, n - 1), 0D, (a, t) -> a + e[t] * e[t - k]) / ss)"
+    pacf = _bind(
+        "aggregate(x, 0D, (a, y) -> a + y) / n",
+        "mu",
+        _bind("transform(x, v -> v - mu)", "e", _bind("aggregate(e, 0D, (a, v) -> a + v * v)", "ss", _bind(acf, "r", rec))),
+    )
+    return (
+        ordered.selectExpr(
+            key,
+            "x",
+            "size(x) AS n",
+            "CAST(least(%d, greatest(1, size(x) div 2 - 1)) AS INT) AS lags" % max_lags,
+            "size(x) < 2 OR (array_max(x) = array_min(x) AND NOT exists(x, v -> isnan(v))) AS flat",
+        )
+        .selectExpr(
+            key,
+            "1.96D / sqrt(n) AS band",
+            f"CASE WHEN flat THEN array_repeat(CAST(NULL AS DOUBLE), lags) ELSE {pacf} END AS p",
+        )
+        .selectExpr(key, "posexplode(p) AS (pos, pacf)", "band")
+        .selectExpr(key, "CAST(pos + 1 AS INT) AS lag", "pacf", "band")
+    )

@@ -280,22 +280,12 @@ def difference(spark: SparkSession, folder: str) -> DataFrame:
     return saved_differences(spark, folder)
 
 
-def _pacf_kernel(key, a, max_lags=36):
-    x = a["w"].astype(float)
-    n = len(x)
-    lags = min(max_lags, max(1, n // 2 - 1))
-    band = 1.96 / (n**0.5) if n else None
-    if n < 2 or x.max() == x.min():
-        return [{"series_id": key, "lag": k, "pacf": None, "band": band} for k in range(1, lags + 1)]
-    r = K.acf_values(x, lags)
-    p = K.pacf_durbin_levinson(r, lags)
-    return [{"series_id": key, "lag": k, "pacf": float(p[k - 1]), "band": band} for k in range(1, lags + 1)]
-
-
 def pacf(spark: SparkSession, folder: str) -> DataFrame:
-    """Yule-Walker partial autocorrelations of each transformed, differenced training series."""
-    w = saved_differences(spark, folder)
-    return K.per_series(w, _pacf_kernel, "series_id string, lag int, pacf double, band double", cols=("t", "w"))
+    """Yule-Walker partial autocorrelations of each transformed, differenced training series.
+
+    The Durbin-Levinson recursion runs as array expressions over each series' values.
+    """
+    return ST.pacf_yule_walker(saved_differences(spark, folder), value="w")
 
 
 # ------------------------------------------------------------ stationarity kernels

@@ -57,3 +57,27 @@ def test_panel_series_match_the_kernel(spark, which, request):
         want = _kernel_row(g.sort_values("t")["y"].to_numpy())
         for c, v in want.items():
             assert _same(got[key][c], v), (key, c)
+
+
+def _kernel_pacf(xs):
+    x = np.asarray(xs, dtype=float)
+    n = len(x)
+    lags = min(36, max(1, n // 2 - 1))
+    if n < 2 or x.max() == x.min():
+        return [None] * lags
+    return list(K.pacf_durbin_levinson(K.acf_values(x, lags), lags))
+
+
+def test_pacf_matches_the_recursion_in_numpy(spark):
+    rows = [(k, t, float(v)) for k, ys in _series().items() for t, v in enumerate(ys)]
+    df = spark.createDataFrame(rows, "series_id string, t int, w double")
+    got = {}
+    for r in ST.pacf_yule_walker(df).collect():
+        got.setdefault(r["series_id"], {})[r["lag"]] = (r["pacf"], r["band"])
+    for key, ys in _series().items():
+        want = _kernel_pacf(ys)
+        assert sorted(got[key]) == list(range(1, len(want) + 1)), key
+        for lag, w in enumerate(want, start=1):
+            p, band = got[key][lag]
+            assert _same(p, None if w is None else float(w)), (key, lag, p, w)
+            assert math.isclose(band, 1.96 / math.sqrt(len(ys))), key
