@@ -1,0 +1,33 @@
+"""Principal components agree with an eigen-decomposition in NumPy."""
+
+import numpy as np
+import pytest
+
+from almanac.plans import similarity
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_components_match_numpy(spark, which, request):
+    folder = request.getfixturevalue(which)
+    z, n = similarity.z_matrix(spark, folder)
+    rows = sorted((r["series_key"], r["z"]) for r in z.collect())
+    keys = [k for k, _ in rows]
+    Z = np.array([v for _, v in rows], dtype=float)
+    cov = np.cov(Z, rowvar=False)
+    vals, vecs = np.linalg.eigh(cov)
+    order = np.argsort(vals)[::-1]
+    vals, vecs = vals[order], vecs[:, order]
+    comps = vecs[:, :2].copy()
+    for c in range(2):
+        if comps[np.argmax(np.abs(comps[:, c])), c] < 0:
+            comps[:, c] = -comps[:, c]
+    ratios = vals[:2] / vals.sum()
+    proj = Z @ comps
+    got = {r["series_key"]: r for r in similarity.pca(spark, folder).collect()}
+    assert sorted(got) == keys
+    for i, k in enumerate(keys):
+        r = got[k]
+        assert np.isclose(r["var_ratio_1"], ratios[0], atol=1e-9)
+        assert np.isclose(r["var_ratio_2"], ratios[1], atol=1e-9)
+        assert np.isclose(r["pc1"], proj[i, 0], atol=1e-7), k
+        assert np.isclose(r["pc2"], proj[i, 1], atol=1e-7), k
