@@ -310,7 +310,11 @@ def category_shares(facts: DataFrame, column: str, measure: str = "travellers")
     The share and the rank are windows over the member table (one row per
     distinct member of one dimension), never over the facts.
     """
-    totals = member_totals(facts, column, measure)
+    return shares_of(member_totals(facts, column, measure))
+
+
+def shares_of(totals: DataFrame) -> DataFrame:
+    """``member, total, pct, rank`` from a ``member, total`` table of one dimension."""
     everything = Window.partitionBy()
     ranked = Window.orderBy(F.desc("total"), F.asc("member"))
     return totals.select(
@@ -501,6 +505,53 @@ def period_totals(facts: DataFrame, types=COMPARABLE_TYPES, measure: str = "trav
     )
 
 
+def year_month_counts(facts: DataFrame, types=COMPARABLE_TYPES, measure: str = "travellers") -> DataFrame:
+    """``year, month_no, rows, total, comparable`` per (year, month number) present.
+
+    A table of at most years x 12 groups from which both the rows per year and the monthly
+    totals follow, so one grouping of the facts serves both.
+    """
+    y = clean_measure(measure)
+    return facts.groupBy("year", "month_no").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(y).alias("total"),
+        F.sum(F.when(F.col("traveller_type").isin(list(types)), y)).alias("comparable"),
+    )
+
+
+def rows_per_year_of(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("year").agg(F.sum("rows").alias("rows"))
+
+
+def period_totals_of(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(month_start("year", "month_no").alias("month")).agg(
+        F.coalesce(F.sum("total"), F.lit(0.0)).alias("total"),
+        F.coalesce(F.sum("comparable"), F.lit(0.0)).alias("comparable"),
+    )
+
+
+def dimension_member_sums(facts: DataFrame, columns, measure: str = "travellers") -> DataFrame:
+    """Measure sums per member of each of several dimensions, from one grouping-sets pass."""
+    columns = list(columns)
+    y = clean_measure(measure)
+    return facts.groupingSets([[c] for c in columns], *columns).agg(
+        F.sum(y).alias("total"), F.grouping_id().alias("gid")
+    )
+
+
+def member_totals_by_dimension(sets: DataFrame, columns) -> dict:
+    """``{column: member, total}`` split out of ``dimension_member_sums`` over ``columns``."""
+    columns = list(columns)
+    out = {}
+    for i, c in enumerate(columns):
+        # grouping_id has one bit per column absent from the set, the first column highest.
+        gid = sum(1 << (len(columns) - 1 - j) for j in range(len(columns)) if j != i)
+        out[c] = sets.filter((F.col("gid") == gid) & F.col(c).isNotNull()).select(
+            F.col(c).alias("member"), F.coalesce(F.col("total"), F.lit(0.0)).alias("total")
+        )
+    return out
+
+
 def member_impact(
     facts: DataFrame,
     column: str = "entry_mode",

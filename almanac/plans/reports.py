@@ -13,7 +13,7 @@ from almanac.operators import fits as FT
 from almanac.operators import profile as A
 from almanac.operators.quantiles import exact_quantiles
 from almanac.plans import diagnostics, evaluation, forecasting, neural
-from almanac.plans.common import arrivals
+from almanac.plans.common import arrivals, write_table
 
 
 def _long(df: DataFrame, section: str, item: str | F.Column, value: str, detail=None) -> DataFrame:
@@ -55,6 +55,12 @@ def profile_report(spark: SparkSession, folder: str) -> DataFrame:
     row = wide_df.first()
     wide = spark.createDataFrame([row], wide_df.schema)
     stats = A.moments_of(row)
+    # Rows per year and monthly totals share one grouping by (year, month number); the mode
+    # shares and the top countries share one grouping-sets pass. Both results are small and
+    # written once, since each section would otherwise prune them differently and rescan.
+    counts = write_table(spark, A.year_month_counts(facts), "profile-months")
+    dims = ["entry_mode", "country"]
+    totals = A.member_totals_by_dimension(write_table(spark, A.dimension_member_sums(facts, dims), "profile-members"), dims)
     q25, median, q75 = exact_quantiles(A.measure_values(facts), "x", [0.25, 0.5, 0.75], stats=stats)
     parts = [
         _wide(shape.finish(wide), "shape", ["rows", "columns", "source_columns"]),
@@ -64,10 +70,10 @@ def profile_report(spark: SparkSession, folder: str) -> DataFrame:
         _wide(A.tukey_outliers(facts, quartiles=(q25, q75)), "outliers", ["q1", "q3", "fence", "outliers", "pct_outliers"]),
         _wide(A.describe_measure(facts, stats=stats, quartiles=(q25, median, q75)), "describe",
               ["n", "mean", "sd", "min", "q25", "median", "q75", "max"]),
-        _long(A.rows_per_year(facts), "rows_per_year", F.col("year"), "rows"),
-        _long(A.category_shares(facts, "entry_mode"), "mode_shares", F.col("member"), "total",
+        _long(A.rows_per_year_of(counts), "rows_per_year", F.col("year"), "rows"),
+        _long(A.shares_of(totals["entry_mode"]), "mode_shares", F.col("member"), "total",
               F.format_string("pct=%.6f rank=%d", F.col("pct"), F.col("rank"))),
-        _long(A.top_categories(facts, "country", 3), "top_countries", F.col("member"), "total",
+        _long(A.shares_of(totals["country"]).filter(F.col("rank") <= 3), "top_countries", F.col("member"), "total",
               F.format_string("pct=%.6f rank=%d", F.col("pct"), F.col("rank"))),
         _wide(A.break_evidence(facts, 2023), "break",
               ["countries_before", "countries_after", "viajero_prior", "viajero_cut"]),
@@ -76,7 +82,7 @@ def profile_report(spark: SparkSession, folder: str) -> DataFrame:
         _long(impact.finish(wide), "shock_impact", F.col("year"), "pct"),
         _long(A.log_histogram(spark, facts, 50, bounds=(row["lh_lo"], row["lh_hi"])), "log_histogram", F.col("bin"), "count",
               F.format_string("[%.6f, %.6f)", F.col("lower"), F.col("upper"))),
-        _long(A.period_totals(facts), "monthly_totals", F.date_format("month", "yyyy-MM"), "total",
+        _long(A.period_totals_of(counts), "monthly_totals", F.date_format("month", "yyyy-MM"), "total",
               F.format_string("comparable=%.6f", F.col("comparable"))),
     ]
     out = parts[0]
