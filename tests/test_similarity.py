@@ -1,4 +1,4 @@
-"""Principal components agree with an eigen-decomposition in NumPy."""
+"""Similarity jobs against NumPy and their exact counterparts: components, sampled silhouette, centroid Ward."""
 
 import numpy as np
 import pytest
@@ -31,3 +31,21 @@ def test_components_match_numpy(spark, which, request):
         assert np.isclose(r["var_ratio_2"], ratios[1], atol=1e-9)
         assert np.isclose(r["pc1"], proj[i, 0], atol=1e-7), k
         assert np.isclose(r["pc2"], proj[i, 1], atol=1e-7), k
+
+
+def test_sampling_every_series_gives_the_exact_silhouette(spark, small):
+    exact = similarity.silhouette(spark, small, 3).first()["score"]
+    sampled = similarity.sampled_silhouette(spark, small, k=3, sample=1_000_000).first()
+    assert np.isclose(sampled["score"], exact, atol=1e-12)
+    assert sampled["series"] == sampled["sample_size"]
+
+
+def test_centroid_ward_is_exact_below_its_cap_and_flagged_above(spark, small):
+    exact = {r["series_key"]: r["cluster"] for r in similarity.ward_clusters(spark, small, 3).collect()}
+    below = similarity.approx_ward_clusters(spark, small, 3).collect()
+    assert {r["series_key"]: r["cluster"] for r in below} == exact
+    assert not any(r["approximate"] for r in below)
+    above = similarity.approx_ward_clusters(spark, small, 3, cap=4).collect()
+    assert sorted(r["series_key"] for r in above) == sorted(exact)
+    assert all(r["approximate"] for r in above)
+    assert len({r["cluster"] for r in above}) == 3
