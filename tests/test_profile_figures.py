@@ -1,4 +1,4 @@
-"""Impact figures keep every member, even one with no rows in the compared years."""
+"""Profile figures on made-up facts: impact figures keep every member; the sketch fence counts exactly."""
 
 from almanac.operators import profile as A
 
@@ -33,3 +33,23 @@ def test_no_rows_in_the_years_still_gives_the_overall_row(spark):
     assert set(got) == {"Aérea", "Terrestre", "ALL"}
     assert all(r["base"] == 0.0 and r["pct_2020"] is None for r in got.values())
     assert A.base_year_impact(spark.createDataFrame(rows, SCHEMA)).count() == 0
+
+
+def test_approximate_fence_counts_exactly_against_its_own_quartiles(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(9)
+    # Made-up skewed measures with NaN and NULL rows, which must be left out.
+    xs = list(rng.lognormal(3, 1, size=5000)) + [float("nan"), None, 0.0, -4.0]
+    rows = [(2020, "Aérea", "Turista", None if v is None else float(v)) for v in xs]
+    df = spark.createDataFrame(rows, SCHEMA)
+    r = A.approx_tukey_outliers(df, accuracy=10_000).first()
+    valid = np.array([v for v in xs if v is not None and not np.isnan(v)])
+    n = len(valid)
+    ranks = np.sort(valid)
+    for q, p in ((r["q1"], 0.25), (r["q3"], 0.75)):
+        lo, hi = np.searchsorted(ranks, q, "left"), np.searchsorted(ranks, q, "right")
+        assert lo - n / 10_000 - 1 <= p * n <= hi + n / 10_000 + 1
+    assert r["fence"] == r["q3"] + 1.5 * (r["q3"] - r["q1"])
+    assert r["outliers"] == int((valid > r["fence"]).sum())
+    assert abs(r["pct_outliers"] - 100.0 * r["outliers"] / n) < 1e-9
