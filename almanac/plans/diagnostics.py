@@ -378,7 +378,8 @@ ORDER_SCHEMA = (
 )
 
 
-def _decided_orders(spark: SparkSession, folder: str) -> DataFrame:
+def decided_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Seasonal order, then the regular order search with its trace, per transformed series."""
     z = transformed_train(spark, folder)
     seas = seasonal_order(spark, folder).select("series_id", "seasonal_d")
     inp = z.join(seas, "series_id").select("series_id", "t", F.coalesce("z", F.lit(float("nan"))).alias("z"), "seasonal_d")
@@ -387,12 +388,16 @@ def _decided_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def regular_order(spark: SparkSession, folder: str) -> DataFrame:
     """Smallest d in 0..2 after which the transformed series passes both tests, with the trace."""
-    return _decided_orders(spark, folder).select("series_id", "d", "stationary", "trace")
+    return decided_orders(spark, folder).select("series_id", "d", "stationary", "trace")
 
 
 def integration_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Seasonal then regular differencing orders with a lag-operator description."""
-    o = _decided_orders(spark, folder)
+    return integration_orders_of(decided_orders(spark, folder))
+
+
+def integration_orders_of(o: DataFrame) -> DataFrame:
+    """The lag-operator description of ``decided_orders`` rows."""
     return o.select(
         "series_id",
         "seasonal_d",

@@ -103,10 +103,12 @@ def diagnose_panel(spark: SparkSession, folder: str) -> DataFrame:
     seas = diagnostics.seasonal_order(spark, folder).select(
         "series_id", F.col("strength").alias("strength_transformed"), "seasonal_d"
     )
-    orders = diagnostics.integration_orders(spark, folder).select(
+    # The order search (a per-series kernel) runs once; orders and trace both read its rows.
+    decided = write_table(spark, diagnostics.decided_orders(spark, folder), "decided-orders")
+    orders = diagnostics.integration_orders_of(decided).select(
         "series_id", "d", F.col("stationary").alias("stationary_final"), "operator"
     )
-    trace = diagnostics.regular_order(spark, folder).select(
+    trace = decided.select(
         "series_id", F.element_at("trace", -1).alias("last")
     ).select("series_id", F.col("last.adf_p").alias("adf_p_final"), F.col("last.kpss_p").alias("kpss_p_final"))
     kpss = diagnostics.kpss_test(spark, folder).select("series_id", F.col("p").alias("kpss_p_level"))
