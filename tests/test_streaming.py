@@ -29,6 +29,7 @@ def _totals(df):
 
 def test_late_rows_and_restart(spark, tmp_path):
     landing, checkpoint, table = (str(tmp_path / n) for n in ("landing", "checkpoint", "totals"))
+    # Made-up arrival rows and file names for the test, with a repeat, a NaN and a NULL.
     first = [
         _row(2020, 1, "Aérea", 10.0, "a.xlsx"),
         _row(2020, 1, "Aérea", 10.0, "a.xlsx"),
