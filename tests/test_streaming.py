@@ -70,3 +70,19 @@ def test_late_rows_and_restart(spark, tmp_path):
     # A rerun with nothing new changes nothing.
     again = _totals(monthly_totals.run(spark, f"{landing}/*", ARRIVALS_SCHEMA, checkpoint, table))
     assert again == got
+
+
+def test_readers_keep_each_groups_latest_batch_and_ignore_replays(spark, tmp_path):
+    table = str(tmp_path / "totals")
+    jan, feb = datetime.date(2020, 1, 1), datetime.date(2020, 2, 1)
+    schema = "month date, entry_mode string, travellers_total double, rows long, batch_id long"
+    # Made-up result rows: batch 1 is written twice, as a replayed batch would be.
+    batches = [
+        [(jan, "Aérea", 10.0, 1, 0), (feb, "Aérea", 3.0, 1, 0)],
+        [(jan, "Aérea", 15.0, 2, 1)],
+        [(jan, "Aérea", 15.0, 2, 1)],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(table)
+    got = _totals(monthly_totals.current_totals(spark, table))
+    assert got == {(jan, "Aérea"): (15.0, 2), (feb, "Aérea"): (3.0, 1)}
