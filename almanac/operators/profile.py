@@ -342,6 +342,18 @@ def break_evidence(
     return run_part(facts, break_evidence_part(cut_year, column, category_column, category, measure))
 
 
+def break_category_sums(
+    cut_year: int = 2023, category_column: str = "traveller_type", category: str = "Viajero", measure: str = "travellers"
+) -> list:
+    """One category's totals in the year before the cut and in the cut year (``br_prior``, ``br_cut``)."""
+    y = clean_measure(measure)
+    is_cat = F.col(category_column) == category
+    return [
+        F.coalesce(F.sum(F.when(is_cat & (F.col("year") == cut_year - 1), y)), F.lit(0.0)).alias("br_prior"),
+        F.coalesce(F.sum(F.when(is_cat & (F.col("year") == cut_year), y)), F.lit(0.0)).alias("br_cut"),
+    ]
+
+
 def break_evidence_part(
     cut_year: int = 2023,
     column: str = "country",
@@ -349,14 +361,11 @@ def break_evidence_part(
     category: str = "Viajero",
     measure: str = "travellers",
 ) -> OneRowPart:
-    y = clean_measure(measure)
-    is_cat = F.col(category_column) == category
     return OneRowPart(
         [
             F.count_distinct(F.when(F.col("year") < cut_year, F.col(column))).alias("br_before"),
             F.count_distinct(F.when(F.col("year") >= cut_year, F.col(column))).alias("br_after"),
-            F.coalesce(F.sum(F.when(is_cat & (F.col("year") == cut_year - 1), y)), F.lit(0.0)).alias("br_prior"),
-            F.coalesce(F.sum(F.when(is_cat & (F.col("year") == cut_year), y)), F.lit(0.0)).alias("br_cut"),
+            *break_category_sums(cut_year, category_column, category, measure),
         ],
         lambda wide: wide.select(
             F.lit(cut_year).alias("cut_year"),
@@ -530,11 +539,15 @@ def period_totals_of(counts: DataFrame) -> DataFrame:
     )
 
 
-def dimension_member_sums(facts: DataFrame, columns, measure: str = "travellers") -> DataFrame:
-    """Measure sums per member of each of several dimensions, from one grouping-sets pass."""
+def dimension_member_sums(facts: DataFrame, columns, measure: str = "travellers", extra_sets=()) -> DataFrame:
+    """Measure sums per member of each of several dimensions, from one grouping-sets pass.
+
+    ``extra_sets`` adds further grouping sets over the same columns (e.g. a dimension by a
+    flag); ``gid`` tells the sets apart.
+    """
     columns = list(columns)
     y = clean_measure(measure)
-    return facts.groupingSets([[c] for c in columns], *columns).agg(
+    return facts.groupingSets([[c] for c in columns] + [list(e) for e in extra_sets], *columns).agg(
         F.sum(y).alias("total"), F.grouping_id().alias("gid")
     )
 

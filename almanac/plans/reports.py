@@ -45,13 +45,15 @@ def profile_report(spark: SparkSession, folder: str) -> DataFrame:
     facts = arrivals(spark, folder)
     # The one-row sections share a single aggregate, i.e. one scan of the facts; the
     # quartiles are narrowed once for both the description and the Tukey fence. The break
-    # evidence keeps its own narrow scan: its exact distinct counts would make Spark expand
-    # every row for all the other aggregates too.
+    # evidence's category sums join that aggregate; its distinct member counts come from the
+    # grouping-sets pass below (a distinct count here would make Spark expand every row for
+    # all the other aggregates too).
+    cut_year = 2023
     shape, nulls, zeros = A.table_shape_part(facts), A.null_counts_part(facts), A.zero_negative_part()
     sentinel, impact = A.sentinel_part(), A.base_year_impact_part()
     moments, bounds = A.moments_part(), A.log_bounds_part()
     fused = [shape, nulls, zeros, sentinel, impact, moments, bounds]
-    wide_df = facts.agg(*[a for part in fused for a in part.aggs])
+    wide_df = facts.agg(*[a for part in fused for a in part.aggs], *A.break_category_sums(cut_year))
     row = wide_df.first()
     wide = spark.createDataFrame([row], wide_df.schema)
     stats = A.moments_of(row)
@@ -59,8 +61,21 @@ def profile_report(spark: SparkSession, folder: str) -> DataFrame:
     # shares and the top countries share one grouping-sets pass. Both results are small and
     # written once, since each section would otherwise prune them differently and rescan.
     counts = write_table(spark, A.year_month_counts(facts), "profile-months")
-    dims = ["entry_mode", "country"]
-    totals = A.member_totals_by_dimension(write_table(spark, A.dimension_member_sums(facts, dims), "profile-members"), dims)
+    dims = ["entry_mode", "country", "after_cut"]
+    sided = facts.withColumn("after_cut", F.col("year") >= cut_year)
+    sets = write_table(spark, A.dimension_member_sums(sided, dims, extra_sets=[["country", "after_cut"]]), "profile-members")
+    totals = A.member_totals_by_dimension(sets, dims)
+    # The (country, side) set has only entry_mode absent: grouping id 0b100.
+    sides = sets.filter((F.col("gid") == 4) & F.col("country").isNotNull() & F.col("after_cut").isNotNull())
+    brk_row = sides.agg(
+        F.count_if(~F.col("after_cut")).cast("long").alias("countries_before"),
+        F.count_if(F.col("after_cut")).cast("long").alias("countries_after"),
+    ).select(
+        "countries_before",
+        "countries_after",
+        F.lit(row["br_prior"]).cast("double").alias("viajero_prior"),
+        F.lit(row["br_cut"]).cast("double").alias("viajero_cut"),
+    )
     q25, median, q75 = exact_quantiles(A.measure_values(facts), "x", [0.25, 0.5, 0.75], stats=stats)
     parts = [
         _wide(shape.finish(wide), "shape", ["rows", "columns", "source_columns"]),
@@ -75,7 +90,7 @@ def profile_report(spark: SparkSession, folder: str) -> DataFrame:
               F.format_string("pct=%.6f rank=%d", F.col("pct"), F.col("rank"))),
         _long(A.shares_of(totals["country"]).filter(F.col("rank") <= 3), "top_countries", F.col("member"), "total",
               F.format_string("pct=%.6f rank=%d", F.col("pct"), F.col("rank"))),
-        _wide(A.break_evidence(facts, 2023), "break",
+        _wide(brk_row, "break",
               ["countries_before", "countries_after", "viajero_prior", "viajero_cut"]),
         _wide(A.repeated_keys(facts), "repeated_keys", ["repeated_combinations", "rows_in_repeated"]),
         _long(sentinel.finish(wide), "sentinel", "rows", "rows", F.array_join(F.col("years").cast("array<string>"), ",")),
