@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Sequence
+from itertools import filterfalse
 
 CHUNKS = re.compile(r"\s*\S+|\s+")
 WORDS = re.compile(r"\s*[^\s.,]+|\s*[.,]\S*|\s+")
 # A mark before a comma or full stop can share a pre-token with it.
-MARKS = re.compile(r"[^\s\w][.,]|_[.,]")
+MARKS = re.compile(r"[.,](?<=(?:[^\s\w]|_)[.,])")
 # Characters that Python counts as white space and a tokenizer might not.
 OTHER_SPACE = re.compile(r"[^\S \t\n\r]")
 
@@ -31,7 +32,7 @@ def chunks(text: str) -> list[str]:
 class ChunkMemory(dict):
     """Chunk to its ids as little-endian unsigned 32-bit integers, for the latest ``limit`` chunks."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 600_000, longest: int = 64):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 1_000_000, longest: int = 64):
         super().__init__()
         self.encode, self.limit, self.longest = encode, limit, longest
 
@@ -41,12 +42,15 @@ class ChunkMemory(dict):
 
     def ids(self, text: str) -> bytes:
         parts = chunks(text)
-        found = list(map(self.get, parts))
-        if None not in found:
-            return b"".join(found)
-        new = list({part for part, ids in zip(parts, found, strict=True) if ids is None})
-        fresh = dict(zip(new, self.encode(new), strict=True))
+        new = set(filterfalse(self.__contains__, parts))
         if len(self) + len(new) > self.limit:
             self.clear()
-        self.update((chunk, ids) for chunk, ids in fresh.items() if len(chunk) <= self.longest)
-        return b"".join([fresh[part] if ids is None else ids for part, ids in zip(parts, found, strict=True)])
+            new = set(parts)
+        if new:
+            new = list(new)
+            self.update(zip(new, self.encode(new), strict=True))
+        ids = b"".join(map(self.__getitem__, parts))
+        for chunk in new:
+            if len(chunk) > self.longest:
+                del self[chunk]
+        return ids
