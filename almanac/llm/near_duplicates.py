@@ -13,14 +13,15 @@ from almanac.llm.frames import documents, written
 
 SHINGLE = 5
 SIMILARITY = 75
-# A signature has 8 chunks of 4 symbols with 14 bits each; a chunk is one long with 15 bits per symbol.
-CHUNKS, SYMBOLS, BITS, LANE = 8, 4, 14, 15
+# A signature has 8 chunks of 4 symbols. The index takes 15 bits of each symbol, distances take 4.
+CHUNKS, SYMBOLS, LANE, NIBBLE = 8, 4, 15, 4
 # With at most this many different symbols, some chunk has at most one: 8 chunks with two each would make 16.
 DISTANCE = 2 * CHUNKS - 1
 MULTIPLIERS = np.random.default_rng(20).integers(1, 1 << 63, CHUNKS * SYMBOLS, np.uint64) | np.uint64(1)
 ODD = np.uint64(0x9E3779B97F4A7C15)
 MEMORY = 500_000
-SKETCH = "struct<n: bigint, print: binary, chunks: array<bigint>>"
+BROADCAST_IDS = 1_000_000
+SKETCH = "struct<n: bigint, print: binary, chunks: array<bigint>, low: bigint, high: bigint>"
 
 
 class Shingles:
@@ -48,13 +49,15 @@ class Shingles:
         return np.unique(mixed)
 
 
-def signature(shingles: np.ndarray) -> list[int]:
-    """The 32 MinHash values cut to 14 bits, four to a long."""
+def signature(shingles: np.ndarray) -> tuple[list[int], int, int]:
+    """The 32 MinHash values: 15 bits of each, four to a long, then 4 bits of each, sixteen to a long."""
     lowest = np.full(len(MULTIPLIERS), np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), 4096):
         lowest = np.minimum(lowest, (MULTIPLIERS[:, None] * shingles[start : start + 4096]).min(axis=1))
-    symbols = (lowest * ODD >> np.uint64(64 - BITS)).astype(np.int64).reshape(CHUNKS, SYMBOLS)
-    return (symbols << np.arange(SYMBOLS) * LANE).sum(axis=1).tolist()
+    symbols = (lowest * ODD >> np.uint64(64 - LANE)).astype(np.int64)
+    chunks = (symbols.reshape(CHUNKS, SYMBOLS) << np.arange(SYMBOLS) * LANE).sum(axis=1)
+    low, high = ((symbols & 15).reshape(2, 16) << np.arange(16) * NIBBLE).sum(axis=1).tolist()
+    return chunks.tolist(), low, high
 
 
 def _sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -65,10 +68,10 @@ def _sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         rows = []
         for text in texts:
             found = shingles(text.as_py())
-            rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), signature(found)) if len(found) else (0, None, None))
-        columns = zip(*rows, strict=True) if rows else ((), (), ())
-        types = (pa.int64(), pa.binary(), pa.list_(pa.int64()))
-        yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["n", "print", "chunks"])
+            rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), *signature(found)) if len(found) else (0, *[None] * 4))
+        columns = zip(*rows, strict=True) if rows else [()] * 5
+        types = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int64(), pa.int64())
+        yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["n", "print", "chunks", "low", "high"])
 
 
 def _shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -88,12 +91,16 @@ def _keys(chunks: Column) -> Column:
     return F.array(*found)
 
 
-def _distance(a: str, b: str) -> Column:
-    """How many symbols of two signatures differ: adding 2^14 - 1 to a lane sets its 15th bit unless it is 0."""
-    fill = sum((1 << BITS) - 1 << LANE * s for s in range(SYMBOLS))
-    tops = sum(1 << LANE * s + BITS for s in range(SYMBOLS))
-    differ = [F.bit_count((F.col(a)[c].bitwiseXOR(F.col(b)[c]) + F.lit(fill)).bitwiseAND(F.lit(tops))) for c in range(CHUNKS)]
-    return sum(differ[1:], differ[0])
+def _distance(low_a: Column, high_a: Column, low_b: Column, high_b: Column) -> Column:
+    """How many symbols of two signatures differ in their 4 bits: at most as many as differ at all."""
+    ones = F.lit(sum(1 << NIBBLE * i for i in range(16)))
+
+    def differ(a: Column, b: Column) -> Column:
+        x = a.bitwiseXOR(b)
+        any_bit = x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseOR(F.shiftrightunsigned(x, 3))
+        return F.bit_count(any_bit.bitwiseAND(ones))
+
+    return differ(low_a, low_b) + differ(high_a, high_b)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -118,6 +125,45 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def _sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The shingles of the texts whose ``id`` is ``wanted``, written.
+
+    A list of ids of at most ``BROADCAST_IDS`` is sent to the texts; with a
+    longer one the texts are shuffled.
+    """
+    wanted = written(wanted, "wanted")
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    texts = rows.select("id", "text").join(wanted, "id", "left_semi")
+    return written(texts.select("id", F.arrow_udf(_shingles, "array<bigint>")("text").alias("shingles")), "shingles")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full sets are similar enough."""
+    side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"of_{name}"))
+    both = F.size(F.array_intersect("of_a", "of_b"))
+    either = F.size("of_a") + F.size("of_b") - both
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * both >= SIMILARITY * either).select("a", "b")
+
+
+def _sharing(sets: DataFrame) -> DataFrame:
+    """Pairs in different groups that share one of their rarest shingles.
+
+    Sets of n shingles that are similar enough share at least 75 % of n, so
+    among any n - 75 % of n + 1 shingles of one, in an order common to all,
+    one lies among those of the other.
+    """
+    single = sets.select("id", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = single.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"))
+    ranked = single.join(common, "shingle").groupBy("id", "root", "n").agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("x"))
+    rare = F.slice("x", F.lit(1), (F.col("n") - F.ceil(F.col("n") * SIMILARITY / 100) + 1).cast("int"))
+    heads = written(ranked.select("id", "root", "n", F.explode(rare).alias("x")).where("x.times > 1").select("id", "root", "n", "x.shingle"), "rarest")
+    side = lambda of: heads.select("shingle", *[F.col(c).alias(f"{c}_{of}") for c in ("id", "root", "n")])
+    sized = 100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")
+    found = side("a").join(side("b"), "shingle").where((F.col("id_a") < F.col("id_b")) & (F.col("root_a") != F.col("root_b")) & sized)
+    return found.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+
+
 def group(docs: DataFrame, carried: list[str]) -> DataFrame:
     """The group of near copies of each document: ``row``, ``n_shingles``, ``component_id`` and ``first``.
 
@@ -134,9 +180,10 @@ def group(docs: DataFrame, carried: list[str]) -> DataFrame:
        chunk of four. Each pair of signatures within ``DISTANCE`` shares one.
     3. Under each key, every node is compared with one other, a different one
        per key. That joins large groups without forming their pairs.
-    4. Pairs under a key that are still in different groups are compared. One
-       of each pair lies outside the key's largest group, so the work
-       depends on what is left over.
+    4. A node may still be within ``DISTANCE`` of one in another group. Such
+       nodes are found without listing their pairs. To be similar enough two
+       of them must share one of their rarest shingles, as many as may be
+       missing from the other set and one more; those pairs are compared.
 
     Comparisons first take the signatures' distance, then the full sets.
     """
@@ -145,41 +192,35 @@ def group(docs: DataFrame, carried: list[str]) -> DataFrame:
     text = F.col("text").cast("string")
     rows = written(docs.select(*identity, text.alias("text"), F.arrow_udf(_sketch, SKETCH)(text).alias("sketch")), "sketches")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "id")).alias("first")
-    nodes = written(
-        rows.where("sketch.n > 0").groupBy("sketch.print").agg(F.min("id").alias("node"), first, F.any_value("sketch.chunks").alias("chunks")),
-        "nodes",
-    )
-    signatures = nodes.select("node", "chunks")
+    signature_ = F.any_value(F.struct("sketch.chunks", "sketch.low", "sketch.high")).alias("s")
+    nodes = rows.where("sketch.n > 0").groupBy("sketch.print").agg(F.min("id").alias("node"), first, signature_)
+    nodes = written(nodes.select("print", "node", "first", "s.*"), "nodes")
 
-    keyed = nodes.select("node", F.explode(_keys(F.col("chunks"))).alias("key")).select("node", "key.*")
+    keyed = nodes.select("node", "low", "high", F.explode(_keys(F.col("chunks"))).alias("key")).select("node", "low", "high", "key.*")
     key = ["part", "symbols"]
-    shared = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.min_by("node", F.xxhash64("node", *key)).alias("center")).where("n > 1")
-    members = written(keyed.join(shared.drop("n"), key), "members")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs whose sets are similar enough."""
-        pairs = written(pairs, "pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        sets = written(rows.select("id", "text").join(wanted, "id", "left_semi").select("id", F.arrow_udf(_shingles, "array<bigint>")("text").alias("shingles")), "shingles")
-        side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"of_{name}"))
-        both = F.size(F.array_intersect("of_a", "of_b"))
-        either = F.size("of_a") + F.size("of_b") - both
-        return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * both >= SIMILARITY * either).select("a", "b")
-
-    ends = members.where("node <> center").select(F.least("node", "center").alias("a"), F.greatest("node", "center").alias("b")).distinct()
-    side = lambda name: signatures.select(F.col("node").alias(name), F.col("chunks").alias(f"of_{name}"))
-    links = confirmed(ends.join(side("a"), "a").join(side("b"), "b").where(_distance("of_a", "of_b") <= DISTANCE).select("a", "b"))
-    joined = components(links)
+    center = F.min_by(F.struct("node", "low", "high"), F.xxhash64("node", *key)).alias("center")
+    shared = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), center).where("n > 1").drop("n")
+    members = written(keyed.join(shared, key), "members")
+    near = _distance(F.col("low"), F.col("high"), F.col("center.low"), F.col("center.high")) <= DISTANCE
+    ends = members.where(F.col("node") != F.col("center.node")).where(near)
+    pairs = written(ends.select(F.least("node", "center.node").alias("a"), F.greatest("node", "center.node").alias("b")).distinct(), "pairs")
+    joined = components(_similar(pairs, _sets(rows, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())))
 
     grouped = members.drop("center").join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
     parts = grouped.groupBy(*key, "root").agg(F.count(F.lit(1)).alias("n"))
     split = parts.groupBy(*key).agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    open_ = written(grouped.join(split.drop("parts"), key).join(signatures, "node"), "open-keys")
-    left = open_.where("root <> largest").select(*key, "largest", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("chunks").alias("of_a"))
-    right = open_.select(*key, F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("chunks").alias("of_b"))
-    once = (F.col("root_b") == F.col("largest")) | (F.col("a") < F.col("b"))
-    rest = left.join(right, key).where((F.col("root_a") != F.col("root_b")) & once & (_distance("of_a", "of_b") <= DISTANCE))
-    more = confirmed(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    open_ = written(grouped.join(split.drop("parts"), key), "open-keys")
+    side = lambda of: open_.select(*key, *[F.col(c).alias(f"{c}_{of}") for c in ("node", "root", "low", "high", "largest")])
+    close = _distance(*[F.col(c) for c in ("low_a", "high_a", "low_b", "high_b")]) <= DISTANCE
+    apart = (F.col("root_a") != F.col("root_b")) & close
+    # Of two groups under a key, one is not its largest: these nodes look at all others, the largest group's only at them.
+    a, b = side("a").withColumnsRenamed({k: f"{k}_a" for k in key}), side("b")
+    same = (F.col("part_a") == F.col("part")) & (F.col("symbols_a") == F.col("symbols"))
+    outside, inside = a.where("root_a <> largest_a"), a.where("root_a = largest_a")
+    seen = outside.join(b, same & apart, "left_semi").union(inside.join(b.where("root_b <> largest_b"), same & apart, "left_semi"))
+    active = written(seen.select(F.col("node_a").alias("id"), F.col("root_a").alias("root")).distinct(), "active")
+    sets = _sets(rows, active.select("id"))
+    more = _similar(_sharing(sets.join(active, "id")), sets)
     roots = components(joined.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
     placed = nodes.select("print", "node", "first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
