@@ -151,15 +151,17 @@ def _sharing(sets: DataFrame) -> DataFrame:
 
     Sets of n shingles that are similar enough share at least 75 % of n, so
     among any n - 75 % of n + 1 shingles of one, in an order common to all,
-    one lies among those of the other.
+    one lies among those of the other. The first that two sets share leaves
+    each as many to share as follow it, which must be enough.
     """
     single = sets.select("id", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     common = single.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"))
     ranked = single.join(common, "shingle").groupBy("id", "root", "n").agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("x"))
     rare = F.slice("x", F.lit(1), (F.col("n") - F.ceil(F.col("n") * SIMILARITY / 100) + 1).cast("int"))
-    heads = written(ranked.select("id", "root", "n", F.explode(rare).alias("x")).where("x.times > 1").select("id", "root", "n", "x.shingle"), "rarest")
-    side = lambda of: heads.select("shingle", *[F.col(c).alias(f"{c}_{of}") for c in ("id", "root", "n")])
-    sized = 100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")
+    heads = written(ranked.select("id", "root", "n", F.posexplode(rare).alias("at", "x")).where("x.times > 1").select("id", "root", "n", "at", "x.shingle"), "rarest")
+    side = lambda of: heads.select("shingle", *[F.col(c).alias(f"{c}_{of}") for c in ("id", "root", "n", "at")])
+    most = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    sized = (100 + SIMILARITY) * most >= SIMILARITY * (F.col("n_a") + F.col("n_b"))
     found = side("a").join(side("b"), "shingle").where((F.col("id_a") < F.col("id_b")) & (F.col("root_a") != F.col("root_b")) & sized)
     return found.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
 
@@ -178,8 +180,9 @@ def group(docs: DataFrame, carried: list[str]) -> DataFrame:
        node, so exact copies cost nothing from here on.
     2. Nodes meet under the keys of a multi-index: three equal symbols of a
        chunk of four. Each pair of signatures within ``DISTANCE`` shares one.
-    3. Under each key, every node is compared with one other, a different one
-       per key. That joins large groups without forming their pairs.
+    3. Under each key, every node is compared with one other. A node meets few
+       different ones, as the keys choose by one of four fixed orders. That
+       joins large groups without forming their pairs.
     4. A node may still be within ``DISTANCE`` of one in another group. Such
        nodes are found without listing their pairs. To be similar enough two
        of them must share one of their rarest shingles, as many as may be
@@ -198,7 +201,7 @@ def group(docs: DataFrame, carried: list[str]) -> DataFrame:
 
     keyed = nodes.select("node", "low", "high", F.explode(_keys(F.col("chunks"))).alias("key")).select("node", "low", "high", "key.*")
     key = ["part", "symbols"]
-    center = F.min_by(F.struct("node", "low", "high"), F.xxhash64("node", *key)).alias("center")
+    center = F.min_by(F.struct("node", "low", "high"), F.xxhash64("node", F.col("part") % SYMBOLS)).alias("center")
     shared = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), center).where("n > 1").drop("n")
     members = written(keyed.join(shared, key), "members")
     near = _distance(F.col("low"), F.col("high"), F.col("center.low"), F.col("center.high")) <= DISTANCE

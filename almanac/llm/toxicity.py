@@ -50,9 +50,10 @@ class Lexicon:
                 node = node.setdefault(letter, {})
             node[""] = term
             if len(term) >= FUZZY_LENGTH:
-                # One edit leaves the first or the last half of a term as it is.
+                # One edit leaves the first or the last half of a term as it is, unless it swaps the letters between them.
                 half = len(term) // 2
-                self.halves |= {(True, term[:half]), (False, term[half:])}
+                swapped = term[: half - 1] + term[half] + term[half - 1]
+                self.halves |= {(True, term[:half]), (False, term[half:]), (True, swapped[:half])}
         self.starts = sorted({len(half) for first, half in self.halves if first})
         self.ends = sorted({len(half) for first, half in self.halves if not first})
 
@@ -63,7 +64,6 @@ class Lexicon:
         if len(word) < FUZZY_LENGTH - 1 or word in self.known:
             return None
         if not any((True, word[:n]) in self.halves for n in self.starts) and not any((False, word[-n:]) in self.halves for n in self.ends):
-            # A swap across the middle touches both halves and is not looked for.
             return None
         return 1 if self._walk(word, self.trie, "", list(range(len(word) + 1)), None) else None
 
