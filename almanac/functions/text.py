@@ -19,9 +19,9 @@ def nfd(s: pd.Series) -> pd.Series:
 def slug(c: str | Column) -> Column:
     """NFD, then drop every non-spacing mark and turn each space character into ``_``.
 
-    Letter case and every other character are kept, so applying it twice
+    Letter case and every other character, tabs and line breaks included, are kept, so applying it twice
     changes nothing. Only the decomposition runs in Python; the rest are
     built-in regular expressions.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(F.regexp_replace(nfd(col), r"\p{Mn}", ""), r"\p{Zs}|\s", "_")
+    return F.regexp_replace(F.regexp_replace(nfd(col), r"\p{Mn}", ""), r"\p{Zs}", "_")

@@ -405,6 +405,6 @@ def measure_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 # Slugs of the distinct countries: accents stripped (decomposed, combining marks dropped), white space as "_".
 SLUGIFY_SQL = """
-SELECT DISTINCT country, regexp_replace(strip_accents(country), '\\s', '_', 'g') AS slug
+SELECT DISTINCT country, regexp_replace(strip_accents(country), '\\p{Zs}', '_', 'g') AS slug
 FROM arrivals WHERE country IS NOT NULL
 """
