@@ -252,18 +252,14 @@ def differenced(z: DataFrame, value: str = "z") -> DataFrame:
     Rows whose value is undefined for lack of earlier months are dropped.
     """
     w = Window.partitionBy("series_id").orderBy("t")
-    v = F.col(value)
-    s1 = F.when(F.col("seasonal_d") >= 1, v - F.lag(v, PERIOD).over(w)).otherwise(v)
-    step = z.select("series_id", "t", "ts", "d", "seasonal_d", s1.alias("w0"))
-    for i in range(1, 3):
-        prev = F.col(f"w{i - 1}")
-        step = step.select(
-            "*",
-            F.when(F.col("d") >= i, prev - F.lag(prev, 1).over(w)).otherwise(prev).alias(f"w{i}"),
-        )
-    return step.filter(F.col("w2").isNotNull()).select(
-        "series_id", "t", "ts", "d", "seasonal_d", F.col("w2").alias("w")
-    )
+    most = z.agg(F.max("seasonal_d").alias("seasonal"), F.max("d").alias("regular")).first()
+    steps = [("seasonal_d", PERIOD, i) for i in range(1, (most["seasonal"] or 0) + 1)]
+    steps += [("d", 1, i) for i in range(1, (most["regular"] or 0) + 1)]
+    step = z.select("series_id", "t", "ts", "d", "seasonal_d", F.col(value).alias("w"))
+    for order, lag, i in steps:
+        changed = F.col("w") - F.lag("w", lag).over(w)
+        step = step.withColumn("w", F.when(F.col(order) >= i, changed).otherwise(F.col("w")))
+    return step.filter(F.col("w").isNotNull())
 
 
 def saved_differences(spark: SparkSession, folder: str) -> DataFrame:
