@@ -66,7 +66,7 @@ def test_personal_data_places_and_learned_pattern(spark):
     place = lambda spans: [(personal_data.KINDS[s["kind"]], s["start"], s["end"]) for s in spans]
     assert place(found[0]["base"]) == [("email", 16, 38)]
     assert place(found[20]["base"]) == [] and place(found[20]["extra"]) == [("other", 12, 21)]
-    assert place(found[21]["base"]) == [("card", 0, 19)] or place(found[21]["base"]) == []
+    assert place(found[21]["base"]) == [("card", 0, 19)]
     assert place(found[22]["base"]) == [("ip", 0, 7)]
     assert place(found[23]["base"]) == [("phone", 0, 17)]
     assert place(found[24]["base"]) == place(found[25]["base"]) == []
