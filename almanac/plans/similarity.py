@@ -251,15 +251,21 @@ def sampled_silhouette(spark: SparkSession, folder: str, k: int = 3, sample: int
     """Silhouette estimated against a seeded sample of comparison series.
 
     Every series is scored, but its mean distances per cluster are taken over
-    at most ``sample`` comparison series chosen by a seeded hash, so the work
-    grows as series x sample instead of series squared.
+    comparison series chosen by a seeded hash, so the work grows as series x
+    sample instead of series squared. Each cluster gives an equal part of
+    ``sample`` and at least two, so that every series has another one of its
+    own cluster to compare with; one alone in its cluster scores 0.
     """
     z, n = z_matrix(spark, folder)
     labels, _ = ward_assign(z, n, k)
-    ranked = z.select("series_key", "z", F.xxhash64(F.col("series_key"), F.lit(seed)).alias("h"))
-    cutoff = ranked.orderBy("h").limit(sample)
-    comp = cutoff.join(labels, "series_key").select(F.col("series_key").alias("b"), F.col("z").alias("vb"), F.col("cluster").alias("cb"))
-    pts = z.join(labels, "series_key").select(F.col("series_key").alias("a"), F.col("z").alias("va"), F.col("cluster").alias("ca"))
+    labelled = write_table(spark, z.join(labels, "series_key").select("series_key", "z", "cluster"), "labelled-series")
+    # Each task passes on only its first rows per cluster, so a large cluster doesn't meet in one.
+    order = Window.partitionBy("cluster").orderBy(F.xxhash64(F.col("series_key"), F.lit(seed)), "series_key")
+    chosen = labelled.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= max(2, sample // k))
+    comp = write_table(
+        spark, chosen.select(F.col("series_key").alias("b"), F.col("z").alias("vb"), F.col("cluster").alias("cb")), "silhouette-sample"
+    )
+    pts = labelled.select(F.col("series_key").alias("a"), F.col("z").alias("va"), F.col("cluster").alias("ca"))
     # The comparison sample has a fixed maximum size, so it is broadcast to every task.
     pairs = pts.join(F.broadcast(comp), F.col("a") != F.col("b"))
     sq = F.aggregate(F.zip_with("va", "vb", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, x: acc + x)
@@ -274,7 +280,7 @@ def sampled_silhouette(spark: SparkSession, folder: str, k: int = 3, sample: int
     )
     scored = agg.select(s.alias("s"))
     return scored.agg(F.avg("s").alias("score"), F.count(F.lit(1)).alias("series")).select(
-        F.lit(k).alias("k"), "score", F.col("series").cast("int"), F.lit(min(sample, n)).alias("sample_size")
+        F.lit(k).alias("k"), "score", F.col("series").cast("int"), F.lit(comp.count()).cast("int").alias("sample_size")
     )
 
 

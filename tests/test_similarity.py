@@ -40,6 +40,13 @@ def test_sampling_every_series_gives_the_exact_silhouette(spark, small):
     assert sampled["series"] == sampled["sample_size"]
 
 
+@pytest.mark.parametrize("sample", [3, 5])
+def test_a_small_sample_still_compares_each_series_with_its_own_cluster(spark, small, sample):
+    exact = similarity.silhouette(spark, small, 3).first()["score"]
+    found = similarity.sampled_silhouette(spark, small, k=3, sample=sample).first()
+    assert abs(found["score"] - exact) < 0.15
+
+
 def test_centroid_ward_is_exact_below_its_cap_and_flagged_above(spark, small):
     exact = {r["series_key"]: r["cluster"] for r in similarity.ward_clusters(spark, small, 3).collect()}
     below = similarity.approx_ward_clusters(spark, small, 3).collect()
