@@ -146,19 +146,40 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * both >= SIMILARITY * either).select("a", "b")
 
 
-def _sharing(sets: DataFrame) -> DataFrame:
-    """Pairs in different groups that share one of their rarest shingles.
+def _rarest(sets: DataFrame) -> DataFrame:
+    """The rarest shingles of each set, one of which any two similar sets share, written.
 
     Sets of n shingles that are similar enough share at least 75 % of n, so
     among any n - 75 % of n + 1 shingles of one, in an order common to all,
-    one lies among those of the other. The first that two sets share leaves
-    each as many to share as follow it, which must be enough.
+    one lies among those of the other. ``at`` is a shingle's place in that
+    order, and ``typical`` how many sets hold a shingle of this one on average.
     """
-    single = sets.select("id", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    single = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     common = single.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"))
-    ranked = single.join(common, "shingle").groupBy("id", "root", "n").agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("x"))
+    ranked = single.join(common, "shingle").groupBy("id", "n").agg(F.avg("times").alias("typical"), F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("x"))
     rare = F.slice("x", F.lit(1), (F.col("n") - F.ceil(F.col("n") * SIMILARITY / 100) + 1).cast("int"))
-    heads = written(ranked.select("id", "root", "n", F.posexplode(rare).alias("at", "x")).where("x.times > 1").select("id", "root", "n", "at", "x.shingle"), "rarest")
+    heads = ranked.select("id", "n", "typical", F.posexplode(rare).alias("at", "x")).where("x.times > 1")
+    return written(heads.select("id", "n", "typical", "at", "x.shingle"), "rarest")
+
+
+def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """``rows`` with the ``root`` of each ``id``, which is the id itself where nothing is linked to it."""
+    return rows.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+
+
+def _typical(heads: DataFrame) -> DataFrame:
+    """Each set with the most typical one of another group that shares a rare shingle with it: one pair per row at most."""
+    centers = heads.groupBy("shingle").agg(F.max_by(F.struct("id", "root"), F.struct("typical", "id")).alias("center"))
+    found = heads.join(centers, "shingle").where(F.col("root") != F.col("center.root"))
+    return found.select(F.least("id", "center.id").alias("a"), F.greatest("id", "center.id").alias("b")).distinct()
+
+
+def _sharing(heads: DataFrame) -> DataFrame:
+    """Pairs in different groups that share one of their rarest shingles.
+
+    The first that two sets share leaves each as many to share as follow it,
+    which must be enough.
+    """
     side = lambda of: heads.select("shingle", *[F.col(c).alias(f"{c}_{of}") for c in ("id", "root", "n", "at")])
     most = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
     sized = (100 + SIMILARITY) * most >= SIMILARITY * (F.col("n_a") + F.col("n_b"))
@@ -186,7 +207,9 @@ def group(docs: DataFrame, carried: list[str]) -> DataFrame:
     4. A node may still be within ``DISTANCE`` of one in another group. Such
        nodes are found without listing their pairs. To be similar enough two
        of them must share one of their rarest shingles, as many as may be
-       missing from the other set and one more; those pairs are compared.
+       missing from the other set and one more. Under each such shingle every
+       node is first compared with the most typical one, which joins most of
+       what belongs together; pairs still in different groups come last.
 
     Comparisons first take the signatures' distance, then the full sets.
     """
@@ -221,10 +244,11 @@ def group(docs: DataFrame, carried: list[str]) -> DataFrame:
     same = (F.col("part_a") == F.col("part")) & (F.col("symbols_a") == F.col("symbols"))
     outside, inside = a.where("root_a <> largest_a"), a.where("root_a = largest_a")
     seen = outside.join(b, same & apart, "left_semi").union(inside.join(b.where("root_b <> largest_b"), same & apart, "left_semi"))
-    active = written(seen.select(F.col("node_a").alias("id"), F.col("root_a").alias("root")).distinct(), "active")
-    sets = _sets(rows, active.select("id"))
-    more = _similar(_sharing(sets.join(active, "id")), sets)
-    roots = components(joined.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    sets = _sets(rows, seen.select(F.col("node_a").alias("id")).distinct())
+    heads = _rarest(sets)
+    linked = lambda more: components(joined.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    joined = linked(_similar(_typical(_rooted(heads, joined)), sets))
+    roots = linked(_similar(_sharing(_rooted(heads, joined)), sets))
 
     placed = nodes.select("print", "node", "first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = placed.groupBy("root").agg(F.min("first").alias("first"))
