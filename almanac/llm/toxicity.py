@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.llm.frames import documents, fold, labels, share
+from almanac.llm.frames import documents, fold, labels, share, written
 
 # Labelled documents that the lexicon is learned from, about.
 SAMPLE = 20_000
@@ -99,12 +99,12 @@ def learn(docs: DataFrame, marked: DataFrame, sample: int = SAMPLE) -> Lexicon:
     words = F.split(F.lower(F.col("text").cast("string")), SPLIT)
     pairs = (
         docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-        .select("toxic", F.explode(F.array_distinct(F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before")))).alias("x"))
+        .select("toxic", F.explode(F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before"))).alias("x"))
         .select("toxic", "x.word", "x.before")
         .where("length(word) >= 3")
     )
     contexts = pairs.groupBy("word", "before").agg(F.max("toxic").alias("toxic"), F.min("toxic").alias("clean"))
-    counted = contexts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("clean")).alias("clean"))
+    counted = written(contexts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("clean")).alias("clean")), "word-contexts")
     terms = [r["word"] for r in counted.where((F.col("toxic") >= MIN_CONTEXTS) & (F.col("clean") <= CLEAN_RATE * F.col("toxic"))).select("word").collect()]
     lexicon = Lexicon(sorted(terms))
     if not terms:
