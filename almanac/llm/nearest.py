@@ -37,7 +37,7 @@ def top(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, rows: np.ndar
         sums = np.zeros(len(alive))
         for cut, mass, query_mass in zip(cuts, masses, query_masses, strict=True):
             block = columns[cut : cut + DIMENSIONS]
-            sums = sums + query[cut : cut + DIMENSIONS] @ (block[:, alive] if len(alive) < n - 1 else np.delete(block, np.flatnonzero(rows == own[q]), axis=1))
+            sums = sums + query[cut : cut + DIMENSIONS] @ (block[:, alive] if len(alive) < n else block)
             if len(alive) > k:
                 slack = mass[alive] * (query_mass[q] * (1 + 1e-9)) + (0.5 if query_mass[q] else 0)
                 least = np.partition(sums - slack, len(alive) - k)[len(alive) - k]
