@@ -96,38 +96,58 @@ def _named(found: Column) -> Column:
     return F.array_join(F.transform(F.sort_array(found), lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _trusted(graph: DataFrame) -> DataFrame:
+    """The words of ``graph`` that enough known values follow and whose confidence is high enough, written.
+
+    A word's confidence is the mean score of the values after it, a value's
+    score the chance that one of its words is right; known values score 1.
+    Both are computed in turns, so a word that shares values with good ones
+    gains.
+    """
+    likely = graph.groupBy("before").agg(F.sum("known").alias("n")).where(F.col("n") >= MIN_KNOWN).select("before")
+    graph = written(graph.join(likely, "before"), "likely-values")
+    scores = graph.groupBy("value").agg(F.max("known").alias("score"))
+    for turn in range(ROUNDS):
+        trust = graph.join(scores, "value").groupBy("before").agg(F.avg("score").alias("trust"))
+        trust = written(trust, "pattern-trust")
+        if turn < ROUNDS - 1:
+            doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-9)))))
+            scores = graph.join(trust, "before").groupBy("value").agg(F.greatest(F.max("known"), 1 - doubt).alias("score"))
+    return written(trust.where(F.col("trust") >= MIN_CONFIDENCE).select("before"), "patterns")
+
+
 def patterns(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The words (``before``) after which identifiers stand, learned from known personal data.
 
-    Known values are the valid matches. A word is a pattern if at least
-    ``MIN_KNOWN`` different known values follow it, most of its occurrences in
-    the texts come before an identifier, and its confidence is high enough. A
-    pattern's confidence is the mean score of the values after it, a value's
-    score the chance that one of its patterns is right; known values score 1.
-    Both are computed in turns, so a pattern that shares values with good
-    ones gains. Ordinary words fail by their other occurrences.
+    Known values are at first the valid matches of the fixed patterns. A word
+    is a pattern if at least ``MIN_KNOWN`` different known values follow it,
+    most of its occurrences in the texts come before an identifier, and its
+    confidence is high enough. All values after a pattern then count as known,
+    and the patterns are chosen again until no new one appears, so a word that
+    only new identifiers follow is found through the patterns it shares them
+    with. Ordinary words fail by their other occurrences.
     """
-    spans_ = found.select(F.explode(F.concat("base", "others")).alias("s")).where(r"s.before rlike '^[^0-9]*[\\p{L}][^0-9]*$'")
+    lettered = r"rlike '^[^0-9]*[\\p{L}][^0-9]*$'"
+    spans_ = found.select(F.explode(F.concat("base", "others")).alias("s")).where(f"s.before {lettered}")
     edges = written(
         spans_.groupBy(F.col("s.before").alias("before"), F.col("s.value").alias("value")).agg(
             F.max((F.col("s.kind") < len(PATTERNS)).cast("double")).alias("known"), F.count(F.lit(1)).alias("n")
         ),
         "pattern-values",
     )
-    likely = edges.groupBy("before").agg(F.sum("known").alias("known"), F.sum("n").alias("followed")).where(F.col("known") >= MIN_KNOWN)
-    likely = written(likely, "patterns")
-    words = docs.select(F.explode(F.split(F.lower(F.col("text").cast("string")), r"\s+")).alias("before"))
-    uses = words.join(likely.select("before"), "before").groupBy("before").agg(F.count(F.lit(1)).alias("uses"))
-    useful = likely.join(uses, "before").where(F.col("followed") >= MIN_USE * F.col("uses")).select("before")
-    graph = written(edges.join(useful, "before"), "pattern-values")
-    scores = graph.groupBy("value").agg(F.max("known").alias("score"))
-    for turn in range(ROUNDS):
-        trust = graph.join(scores, "value").groupBy("before").agg(F.avg("score").alias("trust"))
-        trust = written(trust, "pattern-trust")
-        if turn < ROUNDS - 1:
-            doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-9)))))
-            scores = graph.join(trust, "before").groupBy("value").agg(F.greatest(F.max("known"), 1 - doubt).alias("score"))
-    return trust.where(F.col("trust") >= MIN_CONFIDENCE).select("before")
+    # Any value may become known, so only words with too few values of any kind are left out.
+    possible = edges.groupBy("before").agg(F.count(F.lit(1)).alias("values"), F.sum("n").alias("followed")).where(F.col("values") >= MIN_KNOWN)
+    words = docs.select(F.explode(F.split(F.lower(F.col("text").cast("string")), r"\s+")).alias("before")).where(f"before {lettered}")
+    uses = words.groupBy("before").agg(F.count(F.lit(1)).alias("uses"))
+    useful = possible.join(uses, "before").where(F.col("followed") >= MIN_USE * F.col("uses")).select("before")
+    graph = written(edges.join(useful, "before").select("before", "value", "known"), "pattern-values")
+    count = 0
+    # A pattern stays one, as all its values are known from then on: an equal count means the same patterns.
+    while (n := (chosen := _trusted(graph)).count()) > count:
+        count = n
+        met = graph.join(chosen, "before").select("value", F.lit(1.0).alias("met")).distinct()
+        graph = written(graph.join(met, "value", "left").select("before", "value", F.coalesce("met", "known").alias("known")), "pattern-values")
+    return chosen
 
 
 def detect(docs: DataFrame, carried: list[str]) -> DataFrame:

@@ -74,6 +74,18 @@ def test_personal_data_places_and_learned_pattern(spark):
     assert hidden[0] == "word 0 account: [email] and more" and hidden[22] == "[ip] 1.2.3.400" and hidden[25] is None
 
 
+def test_patterns_learned_from_new_identifiers(spark):
+    # Made-up addresses and numbers: only customer numbers follow "customer:", and only some of those and tickets follow "ticket:".
+    texts = [f"word {i} account: user{i}@mail.example.com and more" for i in range(20)]
+    texts += [f"the account: 555-010{i} here" for i in range(10, 18)] + [f"the customer: 555-010{i} here" for i in range(10, 24)]
+    texts += [f"a ticket: 555-010{i} there" for i in range(18, 30)] + [f"room 70000{i} of the house, of the city" for i in range(10, 20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"] for r in personal_data.detect(docs, ["doc_id"]).where("size(extra) > 0").select("row.doc_id").collect()}
+    assert found == set(range(20, 54))
+    hidden = {r["doc_id"]: r["text"] for r in personal_data.redact(docs).collect()}
+    assert hidden[41] == "the customer: [other] here" and hidden[53] == "a ticket: [other] there" and hidden[54] == texts[54]
+
+
 def test_language_of_held_out_documents(spark, data_dir):
     found = language.document_languages(spark, f"{data_dir}/sf0.01").join(documents(spark, f"{data_dir}/sf0.01"), "doc_id")
     assert found.where("held_out").selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.97
