@@ -16,6 +16,8 @@ from almanac.llm.frames import documents, fold, labels, share, written
 SAMPLE = 20_000
 # Different preceding words a term needs in toxic texts, and how many it may have in others for each of these.
 MIN_CONTEXTS, CLEAN_RATE = 8, 0.02
+# A word is in common use if it stands in texts without terms at least this often, as a share of a term's average count.
+COMMON = 0.05
 # Terms are matched with one edit from this length on.
 FUZZY_LENGTH = 5
 WORD = re.compile(r"[^\W_]+(?:[*@$!|][^\W_]+)*")
@@ -25,7 +27,7 @@ OPENED, CLOSED = re.compile(f"[{QUOTES}][^{QUOTES}\n]*$"), re.compile(f"^[^{QUOT
 # Words that announce a quotation or a mention.
 REPORTING = frozenset("said says wrote writes quote quoted quotes called word words term terms sagte schrieb zitat wort dit écrit citation mot dijo escribió cita palabra".split())
 # What a hit counts: as abuse, after an edit, inside quotation marks, near a reporting word.
-EXACT, EDITED, QUOTED, REPORTED = 1.0, 0.6, 0.3, 0.5
+EXACT, EDITED, QUOTED, REPORTED = 1.0, 0.7, 0.3, 0.5
 WINDOW = 60
 MEMORY = 500_000
 
@@ -85,13 +87,41 @@ class Lexicon:
         return False
 
 
+def _in_use(docs: DataFrame, terms: list[str]) -> DataFrame:
+    """The words of all documents that may be one edit from a term, and whether each is in ``common`` use.
+
+    Such a word stands mostly in texts without any term, after different words
+    there, and not much more rarely than terms do. One misspelling is far
+    rarer than the terms, however large the collection is.
+    """
+    words = F.split(F.lower(F.col("text").cast("string")), SPLIT)
+    # ``accused`` has its own step before the words are listed, or it would be computed for each word.
+    single = (
+        docs.select(words.alias("words"))
+        .select("words", F.arrays_overlap("words", F.lit(terms)).alias("accused"))
+        .select(
+            "accused",
+            F.explode(F.arrays_zip(F.col("words").alias("word"), F.concat(F.array(F.lit("")), "words").alias("before"))).alias("x"),
+        )
+        .where(F.length("x.word").between(FUZZY_LENGTH - 1, max(map(len, terms)) + 1))
+    )
+    before = F.when(~F.col("accused"), F.xxhash64("x.before"))
+    counts = F.count(F.lit(1)).alias("n"), F.count(before).alias("apart"), (F.min(before) < F.max(before)).alias("varied")
+    counted = written(single.groupBy(F.col("x.word").alias("word")).agg(*counts), "words-in-use")
+    usual = counted.where(F.col("word").isin(terms)).agg(F.avg("n")).first()[0] or 0.0
+    common = F.col("varied") & (2 * F.col("apart") > F.col("n")) & (F.col("apart") >= COMMON * usual)
+    return counted.select("word", F.coalesce(common, F.lit(False)).alias("common"))
+
+
 def learn(docs: DataFrame, marked: DataFrame, sample: int = SAMPLE) -> Lexicon:
     """Terms that stand in toxic documents after many different words, and hardly in others.
 
     Counting the different words before a term, not its documents, keeps out
     the words of texts that were copied often. About ``sample`` labelled
     documents, picked by hash, are read. Without toxic ones the lexicon is
-    empty.
+    empty. A word near a term is an ordinary one if it stands in labelled
+    texts that are not toxic, or, where no toxic one has it either, if it is in
+    common use in all documents.
     """
     marked = marked.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     n = marked.count()
@@ -115,7 +145,8 @@ def learn(docs: DataFrame, marked: DataFrame, sample: int = SAMPLE) -> Lexicon:
         for batch in batches:
             yield pa.array([lexicon.edits(word.as_py()) == 1 for word in batch], pa.bool_())
 
-    ordinary = counted.where("clean > 0").where(near(F.col("word"))).select("word")
+    known = _in_use(docs, terms).join(counted, "word", "left").where("clean > 0 or common and coalesce(toxic, 0) = 0")
+    ordinary = known.where(near(F.col("word"))).select("word")
     return Lexicon(sorted(terms), [r["word"] for r in ordinary.collect()])
 
 
@@ -139,8 +170,8 @@ def abuse(text: str, hits: dict[str, int]) -> float:
 def score(text: Column, lexicon: Lexicon) -> Column:
     """How likely a whole ``text`` is abusive, from 0 to 1: one minus e to the minus of its weighted hits.
 
-    One plain term passes 0.5, one misspelled or quoted term does not. Missing
-    and empty texts score 0.
+    One term passes 0.5, plain or misspelled; one quoted or reported
+    misspelling and one quoted term do not. Missing and empty texts score 0.
     """
 
     @F.arrow_udf("double")

@@ -107,6 +107,17 @@ def test_misspellings_and_quotations():
     assert toxicity.abuse("you moron", hits) > toxicity.abuse('he said "you moron" twice', hits)
 
 
+def test_one_misspelling_is_enough(spark):
+    # Made-up texts: "moron" is learned as toxic; "boron" is an ordinary word that only unlabelled texts hold.
+    toxic = [f"a{i} moron spoke" for i in range(80)]
+    clean = [f"the c{i} river runs" for i in range(80)]
+    other = [f"some d{i} boron melts" for i in range(9)] + ["what a morron", "what a morron", 'they said "morron" once', "a plain text"]
+    docs = spark.createDataFrame(list(enumerate(toxic + clean + other)), "doc_id long, text string")
+    marked = spark.createDataFrame([(i, int(i < 80)) for i in range(160)], "doc_id long, toxic int")
+    found = docs.select("doc_id", toxicity.score(docs.text, toxicity.learn(docs, marked)).alias("score")).where("score >= 0.5")
+    assert {r["doc_id"] for r in found.collect()} == {*range(80), 169, 170}
+
+
 def test_rules_drop_symbols_and_repeats(spark):
     rng = random.Random(1)
     good = [" ".join(words(rng, 80)) for _ in range(60)]
