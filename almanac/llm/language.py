@@ -17,6 +17,8 @@ UNKNOWN = "und"
 # Excerpts per language, characters in each, and the dictionary bytes they fill at most.
 EXCERPTS, EXCERPT_CHARS, DICTIONARY_BYTES = 600, 1000, 131_072
 LEVEL = 6
+# A text is compressed in pieces of this many bytes, as a dictionary helps only near the start of what it compresses.
+PIECE = 65_536
 LANGUAGE = "struct<lang: string, score: double, margin: double>"
 
 
@@ -54,6 +56,8 @@ def dictionaries(docs: DataFrame) -> dict[str, bytes]:
 def classify(text: Column, known: dict[str, bytes]) -> Column:
     """The language whose dictionary compresses the whole ``text`` best.
 
+    Every piece of a long text starts from the dictionary, and the sizes are
+    added up, so all of the text counts and the margin does not shrink with it.
     ``margin`` is how much larger the second-best size is, as a share of it;
     ``score`` weighs all sizes against each other. Equal sizes go to the more
     frequent language. A text that is missing or has no letter, and any text
@@ -77,7 +81,8 @@ def classify(text: Column, known: dict[str, bytes]) -> Column:
                 if not words or not names:
                     rows.append((UNKNOWN, 0.0, 0.0))
                     continue
-                sizes = np.array([len(c.compress(words)) for c in compressors], float)
+                pieces = [words[at : at + PIECE] for at in range(0, len(words), PIECE)]
+                sizes = np.array([sum(len(c.compress(piece)) for piece in pieces) for c in compressors], float)
                 best = int(sizes.argmin())
                 second = np.delete(sizes, best).min(initial=np.inf)
                 score = 1 / np.exp2(np.maximum(sizes[best] - sizes, -60.0)).sum()

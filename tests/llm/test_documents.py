@@ -93,6 +93,17 @@ def test_language_of_held_out_documents(spark, data_dir):
     assert {r[0]["lang"] for r in odd.select(language.classify(odd.text, {"en": b"the"})).collect()} == {"und"}
 
 
+def test_long_texts_keep_their_margin(spark):
+    # Made-up words of two languages.
+    rng = random.Random(2)
+    one, two = ([("".join(rng.choices(letters_, k=7))) for _ in range(3000)] for letters_ in ("abcdefghij", "klmnopqrst"))
+    known = {"one": " ".join(one).encode(), "two": " ".join(two).encode()}
+    texts = [(n, " ".join(rng.choices(one, k=n))) for n in (5_000, 250_000)]
+    docs = spark.createDataFrame(texts, "n int, text string")
+    short, long = (r["found"] for r in docs.select("n", language.classify(docs.text, known).alias("found")).orderBy("n").collect())
+    assert short["lang"] == long["lang"] == "one" and long["margin"] > 0.5 * short["margin"]
+
+
 @pytest.mark.parametrize("job, mark, least", [(quality, "quality", 0.93), (toxicity, "toxic", 0.93)])
 def test_held_out_labels(spark, data_dir, job, mark, least):
     folder = f"{data_dir}/sf0.01"
