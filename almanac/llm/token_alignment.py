@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import os
 import re
-from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,110 +14,127 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.llm.frames import documents, slices, written
-from almanac.llm.tokenizer_files import byte_letters, vocabulary
+from almanac.llm.tokenizer_files import byte_letters, json_encoder, vocabulary
 
-# Cuts a text before each blank or line break that follows a visible character.
-CHUNKS = re.compile(r"\s*+(?:\S++(?:[^\S \n]\s*+)?+)++|\s+")
+# Cuts a text before blanks and line breaks after a visible character, and before commas and full stops after a plain word.
+# One vocabulary holds "²." as a token.
+CHUNKS = re.compile(r"\s*+[^\W\d_²]++(?=[ \n.,])|\s*+(?:\S++(?:[^\S \n]\s*+)?+)++|\s+")
+ACROSS = re.compile(r"[^▁\n][▁\n]|[^\W\d_²][.,]")
 ALIGNED = "doc_id long, n_a long, n_b long, groups string, links array<long>"
-MEMORY = 400_000
+MEMORY = 500_000
 # A model file followed by this adds no space before a text.
 NO_PREFIX = b"\x1a\x02\x18\x00"
 
 
-def shared_cuts(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
-    """The places ``(i, j)`` with ``a[i] == b[j]``, in order; both lists ascend.
+def shared_cuts(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in ``a`` and in ``b`` of the values that both hold, in order; each ascends.
 
-    Looks for a shared value from the middle of ``a`` outwards, each by
-    bisection of ``b``, and goes on with both halves. A stretch that shares
-    none is not divided further.
+    Looks for a shared value from the middle of a stretch of ``a`` outwards,
+    each by bisection of ``b``, and goes on with both halves. A stretch that
+    shares none is not divided further. All open stretches take their next
+    step together.
     """
-    found = []
-    open_ = [(0, len(a), 0, len(b))]
-    while open_:
-        from_a, to_a, from_b, to_b = open_.pop()
-        if from_a >= to_a or from_b >= to_b:
-            continue
-        middle = (from_a + to_a) // 2
-        for step in range(to_a - from_a):
-            at = middle + (step + 1) // 2 * (1 if step % 2 else -1)
-            if at == to_a:
-                at = from_a
-            place = bisect_left(b, a[at], from_b, to_b)
-            if place < to_b and b[place] == a[at]:
-                found.append((at, place))
-                open_ += [(from_a, at, from_b, place), (at + 1, to_a, place + 1, to_b)]
-                break
-    return sorted(found)
-
-
-class Aligner:
-    """Aligns texts by a byte-level ``tokenizers`` file (A) and a sentencepiece model (B).
+    if not len(a) or not len(b):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    cut_a, cut_b = np.zeros(len(a), bool), np.zeros(len(b), bool)
+    start, end, step = np.array([0]), np.array([len(a)]), np.array([0])
+    while len(start):
+        at = (start + end) // 2 + (step + 1) // 2 * np.where(step % 2, 1, -1)
+        at = np.where(at == end, start, at)
+        place = np.minimum(np.searchsorted(b, a[at]), len(b) - 1)
+        shared = b[place] == a[at]
+        found = at[shared]
+        cut_a[found] = cut_b[place[shared]] = True
+        start, end, step = (
+            np.concatenate([start[~shared], start[shared], found + 1]),
+            np.concatenate([end[~shared], found, end[shared]]),
+            np.concatenate([step[~shared] + 1, np.zeros(2 * len(found), np.int64)]),
+        )
+        open_ = step < end - start
+        start, end, step = start[open_], end[open_], step[open_]
+    return np.flatnonzero(cut_a), np.flatnonzero(cut_b)
+
+
+class TokenPair:
+    """Encodes texts by a byte-level ``tokenizers`` file (A) and a sentencepiece model (B).
 
     No token of either runs on from a visible character into a blank or line
-    break, so every such place is a shared cut. The stretches between them
-    are mostly repeats and are aligned once while the memory lasts.
+    break, nor from a letter into a comma or full stop, so texts are encoded
+    in chunks cut there. Most chunks are repeats,
+    which are encoded once while the memory lasts.
     """
 
     def __init__(self, a_path: str, b_path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import sentencepiece
         from tokenizers import Tokenizer
 
-        self.a = Tokenizer.from_file(a_path)
-        self.a.encode_special_tokens = True
+        self.a_encode = json_encoder(a_path).encode
         letters = {chr(letter): byte for byte, letter in byte_letters().items()}
-        self.a_bytes = {i: bytes(map(letters.get, token)) for token, i in self.a.get_vocab(False).items()}
+        a_tokens = Tokenizer.from_file(a_path).get_vocab(False)
+        self.a_bytes = {i: bytes(map(letters.get, token)) for token, i in a_tokens.items()}
         with open(b_path, "rb") as model:
             self.b = sentencepiece.SentencePieceProcessor(model_proto=model.read() + NO_PREFIX)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.divides = not any(re.search("[^▁\n][▁\n]", p) for p in pieces)
-        self.known: dict[str, tuple[str, bytes, int] | None] = {}
-
-    def align(self, text: str, a: list[int], b: list[int]) -> tuple[str, bytes, int] | None:
-        """The groups, the linked pairs and the token counts (A's below 2**32, B's above); None if tokens differ from the text."""
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_parts) == b"".join(b_parts) == text.encode():
-            return None
-        groups, links = [], []
-        from_a = from_b = 0
-        for at, place in shared_cuts(list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))):
-            groups.append(",".join(map(str, a[from_a : at + 1])) + "|" + ",".join(map(str, b[from_b : place + 1])))
-            links.append(a[at] << 32 | b[place])
-            from_a, from_b = at + 1, place + 1
-        return ";".join(groups), np.array(links, np.int64).tobytes(), len(a) | len(b) << 32
+        self.divides = not any(map(ACROSS.search, pieces))
+        size = max(max(self.a_bytes) + 1, len(pieces))
+        self.a_sizes, self.b_sizes = np.zeros(size, np.int64), np.array([len(x) for x in self.b_bytes])
+        self.a_sizes[list(self.a_bytes)] = [len(x) for x in self.a_bytes.values()]
+        # Ids as text, followed by each of the marks.
+        self.size, self.names = size, [f"{i}{mark}" for mark in ",|;" for i in range(size)]
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}
 
     def learn(self, chunks: list[str]) -> None:
-        encoded = self.a.encode_batch_fast(chunks, add_special_tokens=False)
-        for chunk, a, b in zip(chunks, encoded, self.b.encode(chunks, num_threads=1), strict=True):
-            self.known[chunk] = self.align(chunk, a.ids, b)
+        for chunk, a, b in zip(chunks, self.a_encode(chunks), self.b.encode(chunks, num_threads=1), strict=True):
+            a_text = b"".join([self.a_bytes[i] for i in array("I", a)])
+            same = a_text == b"".join([self.b_bytes[i] for i in b]) == chunk.encode()
+            self.known[chunk] = (a, array("I", b).tobytes()) if same else None
 
-    def __call__(self, text: str | None) -> tuple[int, int, str, bytes]:
-        """Token counts, groups and linked pairs of a text; nothing where the tokens don't give its bytes."""
+    def encode(self, text: str | None) -> tuple[bytes, bytes]:
+        """The ids of a space and ``text`` by both; none where they don't stand for its bytes."""
         if not text:
-            return 0, 0, "", b""
-        text = " " + text
-        chunks = CHUNKS.findall(text) if self.divides else [text]
-        new = list(set(chunks).difference(self.known))
+            return b"", b""
+        chunks = CHUNKS.findall(" " + text) if self.divides else [" " + text]
+        new = set(filterfalse(self.known.__contains__, chunks))
         if len(self.known) + len(new) > MEMORY:
             self.known.clear()
-            new = list(set(chunks))
+            new = set(chunks)
         if new:
-            self.learn(new)
+            self.learn(list(new))
         found = [self.known[chunk] for chunk in chunks]
         for chunk in new:
             if len(chunk) > 64:
                 del self.known[chunk]
         if None in found:
-            return 0, 0, "", b""
-        groups, links, counts = zip(*found, strict=True)
-        n = sum(counts)
-        return n & 0xFFFFFFFF, n >> 32, ";".join(groups), b"".join(links)
+            return b"", b""
+        a, b = zip(*found, strict=True)
+        return b"".join(a), b"".join(b)
+
+    def align(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray, np.ndarray]:
+        """Each text's number of tokens by A and by B and its groups; where each text's links begin and end, and all links."""
+        encoded = [self.encode(text) for text in texts]
+        a, b = (np.frombuffer(b"".join(ids), np.uint32).astype(np.int64) for ids in zip(*encoded, strict=True))
+        a_ends, b_ends = (np.cumsum([0, *(len(ids) // 4 for ids in side)]) for side in zip(*encoded, strict=True))
+        # Texts end in shared cuts, so all are divided as one.
+        cut_a, cut_b = shared_cuts(np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]))
+        links = a[cut_a] << 32 | b[cut_b]
+        ends = np.searchsorted(cut_a, a_ends)
+        # Each group's tokens of A, then those of B; a mark follows every token.
+        group_a, group_b = (np.searchsorted(cut, np.arange(len(ids))) for cut, ids in ((cut_a, a), (cut_b, b)))
+        order = np.empty(len(a) + len(b), np.int64)
+        marked_a, marked_b = a.copy(), b.copy()
+        marked_a[cut_a] += self.size
+        marked_b[cut_b] += 2 * self.size
+        order[np.arange(len(a)) + np.concatenate([[0], cut_b + 1])[group_a]] = marked_a
+        order[np.arange(len(b)) + (cut_a + 1)[group_b]] = marked_b
+        names = [self.names[i] for i in order.tolist()]
+        groups = ["".join(names[x:y])[:-1] for x, y in pairwise((a_ends + b_ends).tolist())]
+        return np.diff(a_ends), np.diff(b_ends), groups, ends, links
 
 
 @lru_cache(maxsize=2)
-def aligner(a_path: str, b_path: str) -> Aligner:
-    return Aligner(a_path, b_path)
+def token_pair(a_path: str, b_path: str) -> TokenPair:
+    return TokenPair(a_path, b_path)
 
 
 def align(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
@@ -127,18 +143,16 @@ def align(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     A encodes a space and the text, B the text, before which it puts a space.
     Groups end wherever both end a token: ``a1,a2|b1;a3|b2`` in ``groups``.
     ``links`` holds a number (``a << 32 | b``) for each pair of tokens that
-    end together. ``n_a`` and ``n_b`` count tokens. A missing or empty
-    text has none, nor has one whose bytes a tokenizer changes. Repeated rows
+    end together. ``n_a`` and ``n_b`` count tokens. A missing or empty text
+    has none, nor has one whose bytes a tokenizer changes. Repeated rows
     stay, and other columns are not read.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = aligner(a_path, b_path)
+        both = token_pair(a_path, b_path)
         for batch in slices(batches):
-            n_a, n_b, groups, links = zip(*map(both, batch.column(1).to_pylist()), strict=True)
-            ends = np.cumsum([0, *(len(x) // 8 for x in links)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(links), np.int64))
-            columns = [batch.column(0), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()), lists]
+            n_a, n_b, groups, ends, links = both.align(batch.column(1).to_pylist())
+            columns = [batch.column(0), pa.array(n_a), pa.array(n_b), pa.array(groups, pa.string()), pa.ListArray.from_arrays(ends.astype(np.int32), links)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "groups", "links"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, ALIGNED)

@@ -5,6 +5,7 @@ import itertools
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -15,7 +16,7 @@ from almanac.llm.tokenizer_files import vocabulary
 # Made-up texts with odd white space, marks and letters.
 TEXTS = [
     None, "", " ", "a", "\n\n a  b\t\tc ", "a\t  b \n c\r\n\td;\r\n  e", "it's I'll  'S", "x" * 3000, "日本語 テスト🙂 ok", "<|endoftext|> <s> <0x0A>",
-    "a ▁ b", "word " * 3000, "é ́x\x1c y\x00z", "the same words", "the same words", "if (x) {\r\n    return [];\r\n}",
+    "a ▁ b", "x². y²,z a².b,", "word " * 3000, "é ́x\x1c y\x00z", "the same words", "the same words", "if (x) {\r\n    return [];\r\n}",
 ]
 
 
@@ -47,7 +48,7 @@ def test_cuts_of_made_up_lists():
     for size in [0, 1, 2, 3, 5, 9, 30] * 30:
         a, b = (sorted(rng.sample(range(60), rng.randint(0, size))) for _ in range(2))
         want = [(a.index(x), b.index(x)) for x in sorted(set(a) & set(b))]
-        assert token_alignment.shared_cuts(a, b) == want
+        assert list(zip(*token_alignment.shared_cuts(np.array(a), np.array(b)), strict=True)) == want
 
 
 @pytest.mark.parametrize("rows", [TEXTS, []])
