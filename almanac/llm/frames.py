@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,14 +22,37 @@ def labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labels")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the session's shared folder and read back, which cuts its lineage."""
+TEMPORARY: ContextVar[tuple[list[str], ...]] = ContextVar("tables to delete", default=())
+
+
+def written(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
+    """``df`` written once to the session's shared folder and read back, which cuts its lineage.
+
+    Inside ``temporary_tables`` the table goes with the others; one to ``keep`` outlives the innermost such block.
+    """
     spark = df.sparkSession
     path = work_path(spark, name)
     df.write.parquet(path)
+    blocks = TEMPORARY.get()[: -1 if keep else None]
+    if blocks:
+        blocks[-1].append(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Deletes at its end the tables that ``written`` has made inside."""
+    tables: list[str] = []
+    before = TEMPORARY.set((*TEMPORARY.get(), tables))
+    try:
+        yield
+    finally:
+        TEMPORARY.reset(before)
+        for table in tables:
+            path = spark._jvm.org.apache.hadoop.fs.Path(table)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def fold(key: str, folds: int) -> Column:
     """The fold of a row: crc32 of its key as text, modulo ``folds`` (0 for a missing key)."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds, F.lit(0))

@@ -9,14 +9,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.llm.frames import documents, written
+from almanac.llm.frames import documents, temporary_tables, written
 
 SHINGLE = 5
 SIMILARITY = 75
 # A signature has 8 chunks of 4 symbols. The index takes 15 bits of each symbol, distances take 4.
 CHUNKS, SYMBOLS, LANE, NIBBLE = 8, 4, 15, 4
-# With at most this many different symbols, some chunk has at most one: 8 chunks with two each would make 16.
-DISTANCE = 2 * CHUNKS - 1
+# With at most 15 different symbols, some chunk has at most one: 8 chunks with two each would make 16. Pairs with a few
+# more usually share a key too. Similar texts reach 20 or so, and only the full sets decide about them.
+DISTANCE = 20
 MULTIPLIERS = np.random.default_rng(20).integers(1, 1 << 63, CHUNKS * SYMBOLS, np.uint64) | np.uint64(1)
 ODD = np.uint64(0x9E3779B97F4A7C15)
 MEMORY = 500_000
@@ -134,8 +135,8 @@ def _sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     wanted = written(wanted, "wanted")
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
-    texts = rows.select("id", "text").join(wanted, "id", "left_semi")
-    return written(texts.select("id", F.arrow_udf(_shingles, "array<bigint>")("text").alias("shingles")), "shingles")
+    texts = rows.join(wanted, "id", "left_semi")
+    return written(texts.select("id", F.arrow_udf(_shingles, "array<bigint>")(F.col("row.text").cast("string")).alias("shingles")), "shingles")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -190,7 +191,7 @@ def _sharing(heads: DataFrame) -> DataFrame:
 def group(docs: DataFrame, carried: list[str]) -> DataFrame:
     """The group of near copies of each document: ``row``, ``n_shingles``, ``component_id`` and ``first``.
 
-    ``row`` holds the ``carried`` columns. Two documents are linked when their
+    ``row`` holds the ``carried`` columns and ``text``. Two documents are linked when their
     sets of five-word shingles (ASCII letters in lower case) have a Jaccard
     similarity of at least 0.75; groups are what links connect.
     ``component_id`` is the smallest ``doc_id`` of the group and ``first``
@@ -200,7 +201,8 @@ def group(docs: DataFrame, carried: list[str]) -> DataFrame:
     1. One pass makes each text's signature. Texts with equal sets form one
        node, so exact copies cost nothing from here on.
     2. Nodes meet under the keys of a multi-index: three equal symbols of a
-       chunk of four. Each pair of signatures within ``DISTANCE`` shares one.
+       chunk of four. Each pair of signatures with at most 15 different
+       symbols shares one.
     3. Under each key, every node is compared with one other. A node meets few
        different ones, as the keys choose by one of four fixed orders. That
        joins large groups without forming their pairs.
@@ -212,11 +214,24 @@ def group(docs: DataFrame, carried: list[str]) -> DataFrame:
        what belongs together; pairs still in different groups come last.
 
     Comparisons first take the signatures' distance, then the full sets.
+    Of texts with a similarity of exactly 0.75, about one pair in 40,000
+    shares no key and is not compared; more similar ones are missed less.
+    An empty table gives no rows, and a very long text is one set like others.
     """
-    columns = [F.col(f"`{c}`") for c in carried]
+    columns = [F.col(f"`{c}`") for c in dict.fromkeys([*carried, "text"])]
     identity = (F.monotonically_increasing_id().alias("id"), F.struct(*columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
     text = F.col("text").cast("string")
-    rows = written(docs.select(*identity, text.alias("text"), F.arrow_udf(_sketch, SKETCH)(text).alias("sketch")), "sketches")
+    rows = written(docs.select(*identity, F.arrow_udf(_sketch, SKETCH)(text).alias("sketch")), "sketches")
+    with temporary_tables(docs.sparkSession):
+        found = written(_groups(rows), "groups", keep=True)
+    worded = rows.where("sketch.n > 0").select("id", "row", F.col("sketch.n").alias("n_shingles"), F.col("sketch.print").alias("print"))
+    result = worded.join(found, "print").select("row", "n_shingles", F.col("first.doc_id").alias("component_id"), (F.col("id") == F.col("first.id")).alias("first"))
+    empty = rows.where("sketch.n = 0").select("row", F.lit(0).cast("long").alias("n_shingles"), F.col("doc_id").alias("component_id"), F.lit(True).alias("first"))
+    return result.unionByName(empty)
+
+
+def _groups(rows: DataFrame) -> DataFrame:
+    """The first row (``first``) of the group of each different set (``print``)."""
     first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "id")).alias("first")
     signature_ = F.any_value(F.struct("sketch.chunks", "sketch.low", "sketch.high")).alias("s")
     nodes = rows.where("sketch.n > 0").groupBy("sketch.print").agg(F.min("id").alias("node"), first, signature_)
@@ -252,11 +267,7 @@ def group(docs: DataFrame, carried: list[str]) -> DataFrame:
 
     placed = nodes.select("print", "node", "first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = placed.groupBy("root").agg(F.min("first").alias("first"))
-    found = placed.drop("first").join(firsts, "root").select("print", "first")
-    worded = rows.where("sketch.n > 0").select("id", "row", F.col("sketch.n").alias("n_shingles"), F.col("sketch.print").alias("print"))
-    result = worded.join(found, "print").select("row", "n_shingles", F.col("first.doc_id").alias("component_id"), (F.col("id") == F.col("first.id")).alias("first"))
-    empty = rows.where("sketch.n = 0").select("row", F.lit(0).cast("long").alias("n_shingles"), F.col("doc_id").alias("component_id"), F.lit(True).alias("first"))
-    return result.unionByName(empty)
+    return placed.drop("first").join(firsts, "root").select("print", "first")
 
 
 def keep_first(docs: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from almanac.llm.tokenizer_files import byte_letters, json_encoder, vocabulary
 CHUNKS = re.compile(r"\s*+[^\W\d_²]++(?=[ \n.,])|\s*+(?:\S++(?:[^\S \n]\s*+)?+)++|\s+")
 ACROSS = re.compile(r"[^▁\n][▁\n]|[^\W\d_²][.,]")
 ALIGNED = "doc_id long, n_a long, n_b long, groups string, links array<long>"
-MEMORY = 500_000
+MEMORY = 400_000
 # A model file followed by this adds no space before a text.
 NO_PREFIX = b"\x1a\x02\x18\x00"
 
@@ -177,13 +177,16 @@ def link_strength(links: Column, counts: DataFrame) -> Column:
     table = counts.orderBy("link").toArrow()
     pairs, times, best = (table[name].to_numpy() for name in ("link", "n", "best"))
 
+    def sums(lists: pa.Array) -> pa.Array:
+        at = np.searchsorted(pairs, lists.flatten().to_numpy())
+        ends = np.cumsum([0, *lists.value_lengths().to_pylist()])
+        each = [np.diff(np.concatenate([[0], np.cumsum(of[at], dtype=np.int64)])[ends]) for of in (best, times)]
+        return pa.StructArray.from_arrays([pa.array(s) for s in each], ["best", "total"])
+
     @F.arrow_udf("struct<best: bigint, total: bigint>")
     def strength(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            at = np.searchsorted(pairs, lists.flatten().to_numpy())
-            ends = np.cumsum([0, *lists.value_lengths().to_pylist()])
-            sums = [np.concatenate([[0], np.cumsum(of[at], dtype=np.int64)])[ends] for of in (best, times)]
-            yield pa.StructArray.from_arrays([pa.array(np.diff(s)) for s in sums], ["best", "total"])
+            yield pa.concat_arrays([sums(lists.slice(at, 256)) for at in range(0, max(1, len(lists)), 256)])
 
     return strength(links)
 
