@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from almanac.llm import language, near_duplicates, packing, personal_data, rules
-from almanac.llm.frames import documents, written
+from almanac.llm.frames import documents, temporary_tables, written
 from almanac.llm.tokenizer_files import vocabulary
 
 
@@ -48,8 +48,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages, from the folder's documents to training sequences."""
+    """All stages, from the folder's documents to training sequences.
+
+    A stage's own tables are deleted when its result is written. Missing and
+    empty texts have no clear language and go in the first stage, and so does
+    a table's every row if all are; an empty table gives no sequences.
+    Repeated rows count as copies, of which one stays. Other columns than
+    ``doc_id``, ``text``, ``lang`` and ``source`` are carried up to packing.
+    """
     docs = documents(spark, folder)
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, folder), name.replace(" ", "-"))
+        with temporary_tables(spark):
+            docs = written(stage(spark, docs, folder), name.replace(" ", "-"), keep=True)
     return docs
