@@ -208,98 +208,3 @@ def silhouette_by_cut(distances: DataFrame, labels: DataFrame) -> DataFrame:
     scored = agg.select("k", F.col("a").alias("series_key"), F.coalesce(s, F.lit(0.0)).alias("s"))
     every = labels.select("k", "series_key").join(scored, ["k", "series_key"], "left")
     return every.groupBy("k").agg(F.avg(F.coalesce("s", F.lit(0.0))).alias("score"))
-
-
-def ward_merge(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """Ward agglomeration of weighted points down to ``k`` clusters; returns a label per point."""
-    return ward_merge_cuts(points, weights, [k])[k]
-
-
-def ward_merge_cuts(points: np.ndarray, weights: np.ndarray, ks) -> dict:
-    """Labels per point for each number of clusters in ``ks``, from one Ward agglomeration.
-
-    The merge cost of clusters A and B is the increase of the within-cluster
-    sum of squares, ``wA wB / (wA + wB) * |cA - cB|^2``; merging never
-    changes the cost between two other clusters. Each row keeps its cheapest
-    partner, so a merge recomputes one row of costs and only the rows whose
-    cheapest partner was one of the merged clusters: about n^2 work in all
-    instead of n^2 per merge. Ties go to the pair with the smaller indices.
-    """
-    n = len(points)
-    wanted = sorted({int(k) for k in ks if 1 <= int(k) <= n}, reverse=True)
-    cent = points.astype(float).copy()
-    w = weights.astype(float).copy()
-    alive = np.ones(n, dtype=bool)
-    owner = np.arange(n)
-
-    def costs(i):
-        diff = cent - cent[i]
-        c = w * w[i] / (w + w[i]) * np.einsum("ij,ij->i", diff, diff)
-        c[~alive] = np.inf
-        c[i] = np.inf
-        return c
-
-    D = np.full((n, n), np.inf)
-    for i in range(n):
-        D[i] = costs(i)
-    best = D.min(axis=1)
-    partner = D.argmin(axis=1)
-
-    def labels():
-        roots = sorted(set(owner.tolist()))
-        index = {r: i for i, r in enumerate(roots)}
-        return np.array([index[o] for o in owner])
-
-    out = {}
-    clusters = n
-    for k in wanted:
-        while clusters > k:
-            i = int(np.argmin(best))
-            j = int(partner[i])
-            a, b = min(i, j), max(i, j)
-            cent[a] = (w[a] * cent[a] + w[b] * cent[b]) / (w[a] + w[b])
-            w[a] += w[b]
-            alive[b] = False
-            owner[owner == b] = a
-            D[b, :] = np.inf
-            D[:, b] = np.inf
-            row = costs(a)
-            D[a, :] = row
-            D[:, a] = row
-            best[b] = np.inf
-            stale = alive & ((partner == a) | (partner == b))
-            stale[a] = True
-            idx = np.nonzero(stale)[0]
-            best[idx] = D[idx].min(axis=1)
-            partner[idx] = D[idx].argmin(axis=1)
-            fresh = alive & ~stale
-            closer = fresh & ((row < best) | ((row == best) & (a < partner)))
-            best[closer] = row[closer]
-            partner[closer] = a
-            clusters -= 1
-        out[k] = labels()
-    return out
-
-
-def ward_labels(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Ward labels for ``key, vec, weight`` rows, numbered by each cluster's smallest key."""
-    return ward_cuts(pdf, [k]).drop(columns=["k"])
-
-
-def ward_cuts(pdf: pd.DataFrame, ks) -> pd.DataFrame:
-    """``key, k, cluster`` for every cut k of one Ward tree over ``key, vec, weight`` rows.
-
-    Clusters of each cut are numbered by their smallest key.
-    """
-    pdf = pdf.sort_values("key").reset_index(drop=True)
-    pts = np.vstack(pdf["vec"].to_numpy())
-    cuts = ward_merge_cuts(pts, pdf["weight"].to_numpy(dtype=float), ks)
-    frames = []
-    for k in sorted(cuts):
-        raw = cuts[k]
-        first = {}
-        for lab, key in zip(raw, pdf["key"]):
-            first.setdefault(lab, key)
-        order = {lab: i for i, lab in enumerate(sorted(first, key=lambda x: first[x]))}
-        frames.append(pd.DataFrame({"key": pdf["key"], "k": k, "cluster": [order[x] for x in raw]}))
-    return pd.concat(frames, ignore_index=True)

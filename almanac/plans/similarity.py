@@ -8,7 +8,6 @@ standardised feature vectors; clusters come from Ward agglomeration.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almanac.operators import similarity as S
+from almanac.operators import ward
 from almanac.plans.common import write_table
 from almanac.sources import tables
 
@@ -148,45 +148,10 @@ def top_loadings(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     )
 
 
-def ward_assign(z: DataFrame, n: int, k: int, cap: int = CENTROID_CAP, seed: int = 42):
-    """Ward labels ``series_key, cluster`` and whether they came from micro-cluster centroids."""
-    labels, approx = ward_assign_cuts(z, n, [k], cap, seed)
-    return labels.drop("k"), approx
-
-
-def ward_assign_cuts(z: DataFrame, n: int, ks, cap: int = CENTROID_CAP, seed: int = 42):
-    """Ward labels ``series_key, k, cluster`` for every cut in ``ks`` of one tree, and the approximation flag.
-
-    Up to ``cap`` series, every series is its own point and the result is
-    exact; the single Ward task then holds at most ``cap`` vectors. Above the
-    cap, MLlib k-means reduces the series to ``cap`` weighted centroids,
-    Ward merges those, and the labels are joined back by centroid.
-    """
-    schema = "key string, k int, cluster int"
-    ks = list(ks)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return S.ward_cuts(pdf.drop(columns=["g"]), ks)
-
-    if n <= cap:
-        pts = z.select(F.lit(0).alias("g"), F.col("series_key").alias("key"), F.col("z").alias("vec"), F.lit(1.0).alias("weight"))
-        labels = pts.groupBy("g").applyInPandas(run, schema)
-        return labels.select(F.col("key").alias("series_key"), "k", "cluster"), False
-    vec = z.select("series_key", array_to_vector("z").alias("v"))
-    model = KMeans(k=cap, seed=seed, featuresCol="v", predictionCol="c").fit(vec)
-    assigned = model.transform(vec).select("series_key", "c")
-    centres = model.clusterCenters()
-    sizes = assigned.groupBy("c").agg(F.count(F.lit(1)).alias("weight"), F.min("series_key").alias("first"))
-    cent = sizes.select(
-        F.lit(0).alias("g"),
-        F.col("first").alias("key"),
-        F.element_at(F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres]), F.col("c") + 1).alias("vec"),
-        F.col("weight").cast("double").alias("weight"),
-        "c",
-    )
-    lab = cent.groupBy("g").applyInPandas(lambda p: S.ward_cuts(p.drop(columns=["g", "c"]), ks), schema)
-    back = cent.select("key", "c").join(lab, "key").select("c", "k", "cluster")
-    return assigned.join(back, "c").select("series_key", "k", "cluster"), True
+def ward_labels(z: DataFrame, ks) -> DataFrame:
+    """Exact Ward labels ``series_key, k, cluster`` for every number of clusters in ``ks``."""
+    points = z.select(F.col("series_key").alias("id"), F.lit(1.0).alias("size"), F.col("z").alias("centre"))
+    return ward.cuts(points, list(ks)).withColumnRenamed("id", "series_key")
 
 
 def ward_clusters(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
@@ -194,15 +159,26 @@ def ward_clusters(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     z, n = z_matrix(spark, folder)
     if k >= n:
         return z.select("series_key", F.lit(k).alias("k"), F.lit(None).cast("int").alias("cluster")).limit(0)
-    labels, _ = ward_assign(z, n, k)
-    return labels.select("series_key", F.lit(k).alias("k"), "cluster")
+    return ward_labels(z, [k])
 
 
-def approx_ward_clusters(spark: SparkSession, folder: str, k: int = 3, cap: int = CENTROID_CAP) -> DataFrame:
-    """Ward clustering through weighted k-means centroids above the cap, with an approximation flag."""
+def approx_ward_clusters(spark: SparkSession, folder: str, k: int = 3, cap: int = CENTROID_CAP, seed: int = 42) -> DataFrame:
+    """Ward clustering through weighted k-means centroids above ``cap`` series, with an approximation flag.
+
+    The centroids stand for the series nearest to them, so the search for
+    the cheapest merges no longer grows with the square of the series.
+    """
     z, n = z_matrix(spark, folder)
-    labels, approx = ward_assign(z, n, k, cap)
-    return labels.select("series_key", F.lit(k).alias("k"), "cluster", F.lit(approx).alias("approximate"))
+    if n <= cap:
+        return ward_labels(z, [k]).withColumn("approximate", F.lit(False))
+    vec = z.select("series_key", array_to_vector("z").alias("v"))
+    model = KMeans(k=cap, seed=seed, featuresCol="v", predictionCol="c").fit(vec)
+    assigned = write_table(spark, model.transform(vec).select("series_key", "c"), "centroid-series")
+    centres = spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())], "c int, centre array<double>")
+    sizes = assigned.groupBy("c").agg(F.count(F.lit(1)).cast("double").alias("size"), F.min("series_key").alias("id"))
+    points = write_table(spark, sizes.join(centres, "c"), "centroids")
+    labels = ward.cuts(points.select("id", "size", "centre"), [k]).join(points.select("id", "c"), "id").select("c", "k", "cluster")
+    return assigned.join(labels, "c").select("series_key", "k", "cluster", F.lit(True).alias("approximate"))
 
 
 def _silhouette(z, n, labels):
@@ -213,7 +189,7 @@ def _silhouette(z, n, labels):
 def silhouette(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Mean silhouette of the k-cluster Ward labelling with plain Euclidean distance."""
     z, n = z_matrix(spark, folder)
-    labels, _ = ward_assign(z, n, k)
+    labels = ward_labels(z, [k]).drop("k")
     s = _silhouette(z, n, labels)
     return s.agg(F.avg("s").alias("score")).select(F.lit(k).alias("k"), "score")
 
@@ -229,8 +205,7 @@ def select_clusters(spark: SparkSession, folder: str, ks=(2, 3, 4)) -> DataFrame
     if not valid:
         return z.select("series_key", F.lit(None).cast("int").alias("k"), F.lit(None).cast("double").alias("score"),
                         F.lit(None).cast("int").alias("cluster")).limit(0)
-    labels, _ = ward_assign_cuts(z, n, valid)
-    labels = labels.persist()
+    labels = write_table(spark, ward_labels(z, valid), "ward-cuts")
     scores = S.silhouette_by_cut(S.all_pairs(z, "series_key", "z", n), labels)
     w = Window.orderBy(F.desc("score"), F.asc("k"))
     best = scores.filter(F.col("score").isNotNull()).select("k", "score", F.row_number().over(w).alias("r"))
@@ -257,7 +232,7 @@ def sampled_silhouette(spark: SparkSession, folder: str, k: int = 3, sample: int
     own cluster to compare with; one alone in its cluster scores 0.
     """
     z, n = z_matrix(spark, folder)
-    labels, _ = ward_assign(z, n, k)
+    labels = ward_labels(z, [k]).drop("k")
     labelled = write_table(spark, z.join(labels, "series_key").select("series_key", "z", "cluster"), "labelled-series")
     # Each task passes on only its first rows per cluster, so a large cluster doesn't meet in one.
     order = Window.partitionBy("cluster").orderBy(F.xxhash64(F.col("series_key"), F.lit(seed)), "series_key")

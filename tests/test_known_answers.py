@@ -13,6 +13,7 @@ from almanac.functions.columns import chi2_sf_even
 from almanac.operators import decompose as D
 from almanac.operators import kernels as K
 from almanac.operators import similarity as S
+from almanac.operators import ward
 from almanac.operators.evaluate import score_forecasts
 from almanac.operators.forecast import seasonal_naive
 from almanac.operators.panel import Calendar
@@ -101,12 +102,18 @@ def _ward_brute(points, k):
     return sorted(sorted(c) for c in clusters)
 
 
-def test_ward_merge_matches_brute_force():
+def _ward_cut(points, k, merges=None):
+    """Members of the clusters that the first merges leave."""
+    clusters = {i: [i] for i in range(len(points))}
+    for into, gone, _ in (merges or ward.merges(points, np.ones(len(points))))[: len(points) - k]:
+        clusters[into] += clusters.pop(gone)
+    return sorted(sorted(c) for c in clusters.values())
+
+
+def test_ward_merges_match_brute_force():
     rng = np.random.default_rng(3)
     pts = np.vstack([rng.normal(c, 0.3, (6, 4)) for c in (0, 3, 7)] + [rng.normal(1, 2, (5, 4))])
-    labels = S.ward_merge(pts, np.ones(len(pts)), 3)
-    got = sorted(sorted(np.flatnonzero(labels == c).tolist()) for c in set(labels.tolist()))
-    assert got == _ward_brute(pts, 3)
+    assert _ward_cut(pts, 3) == _ward_brute(pts, 3)
 
 
 @pytest.mark.parametrize("seed", [0, 1, 2])
@@ -114,10 +121,25 @@ def test_every_ward_cut_matches_brute_force_ties_included(seed):
     rng = np.random.default_rng(seed)
     # integer grid points repeat distances, so equal merge costs are common
     pts = rng.integers(0, 4, size=(18, 2)).astype(float)
-    cuts = S.ward_merge_cuts(pts, np.ones(len(pts)), [2, 3, 4, 7])
-    for k, labels in cuts.items():
-        got = sorted(sorted(np.flatnonzero(labels == c).tolist()) for c in set(labels.tolist()))
-        assert got == _ward_brute(pts, k), k
+    for k in (2, 3, 4, 7):
+        assert _ward_cut(pts, k) == _ward_brute(pts, k), k
+
+
+@pytest.mark.parametrize("n, block, left", [(60, 16, 5), (60, 100, 1), (2_200, 1_024, 300)])
+def test_ward_rounds_match_the_merges_one_by_one(spark, n, block, left):
+    rng = np.random.default_rng(n)
+    # A few far outliers, so that some of the costliest merges happen in the first rounds.
+    pts = np.vstack([rng.normal(size=(n - 4, 3)) * [1, 2, 3], [[50, 0, 0], [50, 9, 0], [-90, 0, 0], [-90, 5, 3]]])
+    table = spark.createDataFrame([(f"p{i:05d}", 1.0, p.tolist()) for i, p in enumerate(pts)], "id string, size double, centre array<double>")
+    ks = [2, 3, 4, 5, 6]
+    found = ward.cuts(table, ks, block, left).collect()
+    merges = ward.merges(pts, np.ones(n))
+    for k in ks:
+        groups = {}
+        for row in found:
+            if row["k"] == k:
+                groups.setdefault(row["cluster"], []).append(int(row["id"][1:]))
+        assert [sorted(groups[c]) for c in range(k)] == _ward_cut(pts, k, merges)
 
 
 def test_blocked_pairs_match_numpy(spark):
