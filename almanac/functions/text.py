@@ -8,14 +8,21 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfd(s: pd.Series) -> pd.Series:
     """Unicode canonical decomposition (NFD), vectorised over an Arrow batch."""
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFD", v))
 
 
+@pandas_udf(StringType())
+def nfc(s: pd.Series) -> pd.Series:
+    """Unicode canonical composition (NFC), vectorised over an Arrow batch."""
+    return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
+
+
 def slug(c: str | Column) -> Column:
     """NFD, then drop every non-spacing mark and turn each space character into ``_``.
 

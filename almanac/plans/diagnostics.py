@@ -156,8 +156,11 @@ def auto_transform(spark: SparkSession, folder: str) -> DataFrame:
 
 def transformed_train(spark: SparkSession, folder: str) -> DataFrame:
     """Training series after the automatically chosen transform: ``series_id, t, ts, y, z``."""
-    train = _train(spark, folder)
-    decided = auto_transform_of(train, _cutoff(spark, folder)).select("series_id", "transform")
+    return transformed_of(_train(spark, folder), _cutoff(spark, folder))
+
+
+def transformed_of(train: DataFrame, cutoff) -> DataFrame:
+    decided = auto_transform_of(train, cutoff).select("series_id", "transform")
     return train.join(decided, "series_id").select(
         "series_id", "t", "ts", "y", "transform", transform_value("transform", "y").alias("z")
     )
@@ -165,9 +168,12 @@ def transformed_train(spark: SparkSession, folder: str) -> DataFrame:
 
 def seasonal_order(spark: SparkSession, folder: str) -> DataFrame:
     """D = 1 when the transformed training series is strongly seasonal, else 0."""
-    z = transformed_train(spark, folder).select("series_id", "t", "ts", F.col("z").alias("y"))
-    parts = D.decompose(z, PERIOD)
-    s = D.seasonal_strength(parts, _ids(spark, folder))
+    return seasonal_order_of(transformed_train(spark, folder), _ids(spark, folder))
+
+
+def seasonal_order_of(transformed: DataFrame, ids: DataFrame) -> DataFrame:
+    parts = D.decompose(transformed.select("series_id", "t", "ts", F.col("z").alias("y")), PERIOD)
+    s = D.seasonal_strength(parts, ids)
     return s.select(
         "series_id",
         "strength",
@@ -331,11 +337,14 @@ def pd_isnull(x):
 
 
 def joint_stationarity(spark: SparkSession, folder: str) -> DataFrame:
-    """ADF and KPSS agreement on level, transformed and finally differenced training series."""
+    """ADF and KPSS agreement on level, transformed and finally differenced training series.
+
+    A series without saved orders is neither transformed nor differenced.
+    """
     orders = latest_orders(spark, folder).filter(F.col("d").isNotNull()).select(
         F.col("series_key").alias("series_id"), "d", "seasonal_d", "transform"
     )
-    train = _train(spark, folder).join(orders, "series_id", "inner")
+    train = _train(spark, folder).join(orders, "series_id", "left").fillna({"d": 0, "seasonal_d": 0, "transform": "identity"})
     z = train.select("series_id", "t", "ts", "y", "d", "seasonal_d", transform_value("transform", "y").alias("z"))
     w = differenced(z).select("series_id", "t", "w")
     full = z.join(w, ["series_id", "t"], "left").select(
@@ -376,8 +385,11 @@ ORDER_SCHEMA = (
 
 def decided_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Seasonal order, then the regular order search with its trace, per transformed series."""
-    z = transformed_train(spark, folder)
-    seas = seasonal_order(spark, folder).select("series_id", "seasonal_d")
+    return decided_orders_of(transformed_train(spark, folder), _ids(spark, folder))
+
+
+def decided_orders_of(z: DataFrame, ids: DataFrame) -> DataFrame:
+    seas = seasonal_order_of(z, ids).select("series_id", "seasonal_d")
     inp = z.join(seas, "series_id").select("series_id", "t", F.coalesce("z", F.lit(float("nan"))).alias("z"), "seasonal_d")
     return K.per_series(inp, _order_kernel, ORDER_SCHEMA, cols=("t", "z", "seasonal_d"))
 

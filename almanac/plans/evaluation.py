@@ -7,12 +7,12 @@ model before anything is ranked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almanac.operators import fits as FT
 from almanac.operators.evaluate import score_forecasts
-from almanac.plans.common import panel
+from almanac.plans.common import panel, series_ids
 from almanac.sources import tables
 
 
@@ -493,3 +493,47 @@ SELECT series_key,
             WHEN instr(series_key, '=') > 0 THEN substr(series_key, instr(series_key, '=') + 1) END AS label
 FROM k
 """
+
+
+def reconcile_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """The winning forecasts of the total and of the entry modes, adjusted so that the modes add up to the total.
+
+    ``gap`` is what the modes' forecasts lack of the total's. The smallest
+    squared changes that close it are equal ones: each mode takes an equal
+    part of the gap, and the total gives one. Months in which a series has no
+    forecast are left out, and so is everything if a series has no winner.
+    """
+    wanted = series_ids(spark, folder).where("series_id = 'total' or series_id like 'entry_mode=%'")
+    winners = pick_winner(spark, folder).select(F.col("series_key").alias("series_id"), F.col("winner").alias("model"))
+    fits = merge_model_runs(spark, folder).select("fit_id", F.col("series_key").alias("series_id"), "model")
+    rows = forecast_from_map(spark, folder).where("yhat is not null").select("fit_id", "ts", "yhat")
+    # One row per entry mode and the total.
+    found = wanted.join(winners, "series_id").join(fits, ["series_id", "model"]).join(rows, "fit_id").select("series_id", "ts", "model", "yhat")
+    month = Window.partitionBy("ts")
+    sign = F.when(F.col("series_id") == "total", 1.0).otherwise(-1.0)
+    shared = found.withColumns({"n": F.count(F.lit(1)).over(month), "gap": F.sum(sign * F.col("yhat")).over(month)})
+    return shared.where(F.col("n") == F.lit(wanted.count())).select(
+        "series_id", "ts", "model", "yhat", "gap", (F.col("yhat") - sign * F.col("gap") / F.col("n")).alias("adjusted")
+    )
+
+
+RECONCILE_FORECASTS_SQL = (
+    "WITH "
+    + LEADERBOARD_CTE
+    + """,
+wanted AS (SELECT DISTINCT series_id FROM panel WHERE series_id = 'total' OR series_id LIKE 'entry_mode=%'),
+won AS (
+  SELECT w.series_key AS series_id, r.ts, w.model, r.yhat
+  FROM wanted x JOIN winners w ON w.series_key = x.series_id
+  JOIN latest l ON l.series_key = w.series_key AND l.model = w.model
+  JOIN fc_rows r ON r.fit_id = l.fit_id WHERE r.yhat IS NOT NULL
+),
+gaps AS (
+  SELECT ts, sum(yhat) FILTER (WHERE series_id = 'total') - sum(yhat) FILTER (WHERE series_id <> 'total') AS gap
+  FROM won GROUP BY ts HAVING count(*) = (SELECT count(*) FROM wanted)
+)
+SELECT series_id, ts, model, yhat, gap,
+       yhat + CASE WHEN series_id = 'total' THEN -gap ELSE gap END / (SELECT count(*) FROM wanted) AS adjusted
+FROM won JOIN gaps USING (ts)
+"""
+)
