@@ -59,7 +59,13 @@ def balance(sizes: np.ndarray, length: int, linear: float, quadratic: float) ->
 
 
 def pack(
-    docs: DataFrame, tokenizer: str, end_id: int = 1, length: int = 2048, linear: float = 1.0, quadratic: float = 1 / 1024
+    docs: DataFrame,
+    tokenizer: str,
+    end_id: int = 1,
+    length: int = 2048,
+    linear: float = 1.0,
+    quadratic: float = 1 / 1024,
+    memory: int = 1_000_000,
 ) -> DataFrame:
     """Packs every document's token ids into sequences of at most ``length`` tokens.
 
@@ -73,12 +79,14 @@ def pack(
     (little-endian unsigned 32-bit). A missing or empty text is one piece
     holding ``end_id`` alone. Repeated rows are packed as often as they occur,
     a missing ``doc_id`` stays missing, and other columns are not read.
+    Pieces of equal size are placed in the order of their documents. Each
+    worker remembers the ids of ``memory`` pieces of text.
     """
     if length & (length - 1):
         raise ValueError("length must be a power of two")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = json_encoder(tokenizer)
+        encoder = json_encoder(tokenizer, memory)
         end = np.array([end_id], "<u4").tobytes()
         first = TaskContext.get().partitionId() << 36
         window: list[tuple[int | None, bytes]] = []

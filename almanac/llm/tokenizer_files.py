@@ -22,8 +22,8 @@ def byte_letters() -> dict[int, int]:
 
 
 @lru_cache(maxsize=4)
-def json_encoder(path: str) -> ChunkMemory:
-    """Encodes by a byte-level ``tokenizers`` JSON file, without special tokens.
+def json_encoder(path: str, memory: int = 1_000_000) -> ChunkMemory:
+    """Encodes by a byte-level ``tokenizers`` JSON file, without special tokens, and remembers up to ``memory`` chunks.
 
     A chunk of letters after at most one space is a single pre-token. It goes
     straight to the model, which takes half the time of the whole pipeline.
@@ -53,4 +53,4 @@ def json_encoder(path: str) -> ChunkMemory:
         found = dict(zip(other, tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True))
         return [array("I", found[chunk].ids).tobytes() if chunk in found else word_ids(chunk) for chunk in chunks]
 
-    return ChunkMemory(encode)
+    return ChunkMemory(encode, memory)
