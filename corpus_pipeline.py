@@ -35,7 +35,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents' token ids in sequences of 2048."""
-    return packing.pack(docs, vocabulary("word_bpe_49k.json"))
+    # The workers also hold what the other stages keep in memory.
+    return packing.pack(docs, vocabulary("word_bpe_49k.json"), memory=340_000)
 
 
 STAGES = [
