@@ -14,6 +14,14 @@ VECTOR_BLOCK, QUERY_BLOCK = 8_192, 4_096
 DIMENSIONS = 16
 # Sums below this are exact as doubles.
 EXACT = 2.0**53
+# The range of scores.
+LEAST, MOST = -(2**63), 2**63 - 1
+
+
+def whole_scores(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Inner products of whole numbers as Python integers, exact at any size."""
+    whole = [int(x) for x in query]
+    return np.array([sum(a * int(b) for a, b in zip(whole, v, strict=True)) for v in vectors], dtype=object)
 
 
 def top(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -22,28 +30,36 @@ def top(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, rows: np.ndar
     The vectors lie dimension by dimension. After each block of dimensions a
     score lies within the norms of what remains (Cauchy-Schwarz) of its
     partial sum. Vectors that can't reach the k-th best lower bound are
-    dropped before the next block.
+    dropped before the next block. Where components are too large for exact
+    sums of doubles, the bounds also cover rounding, and the vectors left at
+    the end are scored in whole numbers.
     """
     n, width = vectors.shape
-    if width and np.abs(vectors).max(initial=0) * np.abs(queries).max(initial=0) * width >= EXACT:
-        raise OverflowError("inner products of these vectors are not exact as doubles")
+    largest = np.abs(vectors).max(axis=1, initial=0)
     columns = np.ascontiguousarray(vectors.T)
     cuts = list(range(0, width, DIMENSIONS))
     rest = lambda x: [np.sqrt((x[:, cut + DIMENSIONS :] ** 2).sum(axis=1)) for cut in cuts]
     masses, query_masses = rest(vectors), rest(queries)
+    norms = np.sqrt((vectors**2).sum(axis=1))
     found = []
     for q, query in enumerate(queries):
         alive = np.flatnonzero(rows != own[q])
         sums = np.zeros(len(alive))
+        reach = np.abs(query).max(initial=0) * width
+        exact = reach * largest.max(initial=0) < EXACT
+        # Each of the additions and products rounds by 2^-53 of the norms' product at most.
+        rounding = np.zeros(n) if exact else norms * (np.sqrt((query**2).sum()) * (width + 2) * 2.0**-52)
         for cut, mass, query_mass in zip(cuts, masses, query_masses, strict=True):
             block = columns[cut : cut + DIMENSIONS]
             sums = sums + query[cut : cut + DIMENSIONS] @ (block[:, alive] if len(alive) < n else block)
             if len(alive) > k:
-                slack = mass[alive] * (query_mass[q] * (1 + 1e-9)) + (0.5 if query_mass[q] else 0)
+                slack = mass[alive] * (query_mass[q] * (1 + 1e-9)) + (0.5 if query_mass[q] else 0) + rounding[alive]
                 least = np.partition(sums - slack, len(alive) - k)[len(alive) - k]
                 stays = sums + slack >= least
                 alive, sums = alive[stays], sums[stays]
-        best = np.lexsort((ids[alive], -sums))[:k]
+        if not exact:
+            sums = whole_scores(query, vectors[alive])
+        best = np.lexsort((ids[alive], -sums))[:k] if exact else np.array(sorted(range(len(alive)), key=lambda i: (-sums[i], ids[alive[i]]))[:k], int)
         found.append((alive[best], sums[best]))
     return found
 
@@ -55,7 +71,8 @@ def nearest(vectors: DataFrame, k: int = 5, scale: int = 256, every: int = 50) -
     ``vec_id`` is divisible by ``every``, candidates all other rows, copies
     of the query's row included; vectors of another length don't compare.
     Rows without an id or vector, or with a missing or non-finite component,
-    take no part.
+    take no part; an empty table gives no rows. Components and scores beyond
+    the range of a long become its ends.
 
     Vectors and queries are dealt into blocks by hash, and each pair of blocks
     is one group, so every group is bounded and none depends on a frequent
@@ -87,7 +104,7 @@ def nearest(vectors: DataFrame, k: int = 5, scale: int = 256, every: int = 50) -
             take = lambda at, w=int(width): lists.take(pa.array(at)).flatten().to_numpy().reshape(len(at), w)
             if len(v):
                 for at, (best, scores) in zip(q, top(take(q), row[q], take(v), row[v], ids[v], k), strict=True):
-                    out.append((np.full(len(best), row[at]), np.full(len(best), ids[at]), ids[v][best], scores.astype(np.int64)))
+                    out.append((np.full(len(best), row[at]), np.full(len(best), ids[at]), ids[v][best], np.clip(scores, LEAST, MOST).astype(np.int64) if scores.dtype == object else scores.astype(np.int64)))
         columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.empty(0, np.int64)] * 4
         return pa.table(dict(zip(("row", "query_id", "vec_id", "score"), columns, strict=True)))
 
