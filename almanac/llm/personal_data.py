@@ -1,4 +1,4 @@
-"""Personal data in texts: fixed patterns, and identifiers found by the words before them.
+"""Personal data in texts: fixed patterns, and identifiers found by the one or two words before them.
 
 Everything here is a DataFrame expression, so no text leaves the JVM.
 """
@@ -22,12 +22,19 @@ PATTERNS = {
 KINDS = (*PATTERNS, "other")
 # A word with a digit in it, from the first visible character to the last.
 IDENTIFIER = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+# A random-looking string, as keys and passwords are: letters and digits that take turns at least four times.
+RANDOM = r"^[^A-Za-z0-9]*+[0-9]*+(?:[A-Za-z]++[0-9]++){4,}+[A-Za-z]*+[^A-Za-z0-9]*+$"
+MIN_RANDOM = 20
+# The one or two whole words before a value. Longer words are no context.
+CONTEXT = r"\s(\S{1,40}(?:\s{1,9}\S{1,40})?)\s{0,9}$"
+CONTEXT_LENGTH = 100
 MARK, STAND_IN = "\u0001", "\u0002"
 # An identifier has at least this many digits.
 MIN_DIGITS = 5
 # A lexical pattern needs this many different known values, and this share of its weight and its occurrences.
 MIN_KNOWN, MIN_CONFIDENCE, MIN_USE = 5, 0.8, 0.5
 ROUNDS = 3
+LETTERED = r"^[^0-9]*[\p{L}][^0-9]*$"
 SPAN = "array<struct<start: int, kind: int, end: int, value: string, before: string>>"
 
 
@@ -66,8 +73,21 @@ def _ends(parts: Column) -> Column:
     return F.aggregate(steps, F.transform(parts, lambda p: F.length(p)), reach)
 
 
+def _context(part: Column) -> Column:
+    """The last one or two words of ``part``, in lower case and one space apart."""
+    # The line break stands for the text's start, so that a word cut by the length limit doesn't count.
+    near = F.right(F.concat(F.lit("\n"), part), F.lit(CONTEXT_LENGTH))
+    return F.regexp_replace(F.lower(F.regexp_extract(near, CONTEXT, 1)), r"\s+", " ")
+
+
+def _contexts(before: Column) -> Column:
+    """The possible patterns in the words before a value: the last word, and both if there are two. Each holds a letter and no digit."""
+    both = F.array_distinct(F.array(F.substring_index(before, " ", -1), before))
+    return F.filter(both, lambda p: p.rlike(LETTERED))
+
+
 def spans(text: Column, kind: str) -> Column:
-    """The valid matches of a kind in ``text``, with their places in code points and the word before each."""
+    """The valid matches of a kind in ``text``, with their places in code points and the words before each."""
     number = KINDS.index(kind)
     pattern = PATTERNS.get(kind, IDENTIFIER)
 
@@ -80,7 +100,7 @@ def spans(text: Column, kind: str) -> Column:
                     F.lit(number).alias("kind"),
                     F.get(ends, i).alias("end"),
                     F.get(parts, i).alias("value"),
-                    F.lower(F.regexp_extract(F.right(F.get(parts, i - 1), F.lit(40)), r"(\S*)\s*$", 1)).alias("before"),
+                    _context(F.get(parts, i - 1)).alias("before"),
                 ),
             )
             return F.filter(every, lambda span: _valid(kind, span["value"]))
@@ -97,11 +117,11 @@ def _named(found: Column) -> Column:
 
 
 def _trusted(graph: DataFrame) -> DataFrame:
-    """The words of ``graph`` that enough known values follow and whose confidence is high enough, written.
+    """The patterns of ``graph`` that enough known values follow and whose confidence is high enough, written.
 
-    A word's confidence is the mean score of the values after it, a value's
-    score the chance that one of its words is right; known values score 1.
-    Both are computed in turns, so a word that shares values with good ones
+    A pattern's confidence is the mean score of the values after it, a value's
+    score the chance that one of its patterns is right; known values score 1.
+    Both are computed in turns, so a pattern that shares values with good ones
     gains.
     """
     likely = graph.groupBy("before").agg(F.sum("known").alias("n")).where(F.col("n") >= MIN_KNOWN).select("before")
@@ -117,28 +137,41 @@ def _trusted(graph: DataFrame) -> DataFrame:
 
 
 def patterns(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The words (``before``) after which identifiers stand, learned from known personal data.
-
-    Known values are at first the valid matches of the fixed patterns. A word
-    is a pattern if at least ``MIN_KNOWN`` different known values follow it,
-    most of its occurrences in the texts come before an identifier, and its
-    confidence is high enough. All values after a pattern then count as known,
-    and the patterns are chosen again until no new one appears, so a word that
-    only new identifiers follow is found through the patterns it shares them
-    with. Ordinary words fail by their other occurrences.
+    """The patterns (``before``) after which identifiers stand, learned from known personal data.
+
+    A pattern is a word or two words in a row, signs such as ``=`` included.
+    Known values are at first the valid matches of the fixed patterns and
+    random-looking strings. A pattern needs at least ``MIN_KNOWN`` different
+    known values after it, most of its occurrences in the texts before an
+    identifier, and a confidence that is high enough. All values after it then
+    count as known, and the patterns are chosen again until no new one
+    appears, so one that only new identifiers follow is found through the
+    patterns it shares them with. Ordinary words fail by their other
+    occurrences.
     """
-    lettered = r"rlike '^[^0-9]*[\\p{L}][^0-9]*$'"
-    spans_ = found.select(F.explode(F.concat("base", "others")).alias("s")).where(f"s.before {lettered}")
+    value = F.col("s.value")
+    known = (F.col("s.kind") < len(PATTERNS)) | ((F.length(value) >= MIN_RANDOM) & value.rlike(RANDOM))
     edges = written(
-        spans_.groupBy(F.col("s.before").alias("before"), F.col("s.value").alias("value")).agg(
-            F.max((F.col("s.kind") < len(PATTERNS)).cast("double")).alias("known"), F.count(F.lit(1)).alias("n")
-        ),
+        found.select(F.explode(F.concat("base", "others")).alias("s"))
+        .select(F.explode(_contexts(F.col("s.before"))).alias("before"), value.alias("value"), known.cast("double").alias("known"))
+        .groupBy("before", "value")
+        .agg(F.max("known").alias("known"), F.count(F.lit(1)).alias("n")),
         "pattern-values",
     )
-    # Any value may become known, so only words with too few values of any kind are left out.
-    possible = edges.groupBy("before").agg(F.count(F.lit(1)).alias("values"), F.sum("n").alias("followed")).where(F.col("values") >= MIN_KNOWN)
-    words = docs.select(F.explode(F.split(F.lower(F.col("text").cast("string")), r"\s+")).alias("before")).where(f"before {lettered}")
-    uses = words.groupBy("before").agg(F.count(F.lit(1)).alias("uses"))
+    # Any value may become known, so only patterns with too few values of any kind are left out.
+    counts = edges.groupBy("before").agg(F.count(F.lit(1)).alias("values"), F.sum("n").alias("followed"))
+    possible = written(counts.where(F.col("values") >= MIN_KNOWN).select("before", "followed"), "possible-patterns")
+    # Most words end no possible pattern and go before any is put together with the word before it.
+    last = possible.select(F.substring_index("before", " ", -1).alias("word")).distinct()
+    pair = lambda words: F.transform(words, lambda w, i: F.struct(w.alias("word"), F.get(words, i - 1).alias("previous")))
+    pairs = docs.select(F.explode(bind(F.split(F.lower(F.col("text").cast("string")), r"\s+"), pair)).alias("p")).select("p.*")
+    uses = (
+        pairs.join(last, "word", "left_semi")
+        .select(F.explode(F.array_distinct(F.array("word", F.ltrim(F.concat_ws(" ", "previous", "word"))))).alias("before"))
+        .join(possible, "before", "left_semi")
+        .groupBy("before")
+        .agg(F.count(F.lit(1)).alias("uses"))
+    )
     useful = possible.join(uses, "before").where(F.col("followed") >= MIN_USE * F.col("uses")).select("before")
     graph = written(edges.join(useful, "before").select("before", "value", "known"), "pattern-values")
     count = 0
@@ -155,7 +188,9 @@ def detect(docs: DataFrame, carried: list[str]) -> DataFrame:
 
     ``base`` holds the valid matches of the fixed patterns, ``extra`` further
     identifiers that follow a learned pattern and touch no base span. Missing
-    and empty texts have neither; places count code points.
+    and empty texts have neither; places count code points. Texts are searched
+    whole, however long. Repeated rows are searched each for itself, and
+    repeat no value as evidence; an empty table gives no rows.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     possible = {"email": text.contains("@"), "phone": text.contains("+")}
@@ -166,8 +201,11 @@ def detect(docs: DataFrame, carried: list[str]) -> DataFrame:
         docs.select(F.monotonically_increasing_id().alias("id"), row, F.concat(*base).alias("base"), spans(text, "other").alias("others")), "spans"
     )
     apart = ~F.exists("base", lambda b: (b["start"] < F.col("s.end")) & (F.col("s.start") < b["end"]))
-    new = found.select("id", "base", F.explode("others").alias("s")).join(patterns(docs, found).withColumnRenamed("before", "p"), F.col("s.before") == F.col("p"))
-    extra = new.where(apart).groupBy("id").agg(F.collect_list("s").alias("extra"))
+    learned = patterns(docs, found).withColumnRenamed("before", "pattern")
+    new = found.select("id", "base", F.explode("others").alias("s")).where(apart)
+    new = new.select("id", "s", F.explode(_contexts(F.col("s.before"))).alias("pattern")).join(learned, "pattern", "left_semi")
+    # A value may follow a pattern of one word and one of two.
+    extra = new.groupBy("id").agg(F.collect_set("s").alias("extra"))
     return found.join(extra, "id", "left").select("row", "base", F.coalesce("extra", none).alias("extra"))
 
 

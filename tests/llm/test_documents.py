@@ -86,6 +86,20 @@ def test_patterns_learned_from_new_identifiers(spark):
     assert hidden[41] == "the customer: [other] here" and hidden[53] == "a ticket: [other] there" and hidden[54] == texts[54]
 
 
+def test_secrets_learned_from_random_strings(spark):
+    # Made-up secrets: no fixed pattern knows them, and the last ones are too short to look random.
+    rng = random.Random(4)
+    secret = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+    texts = [f'{" ".join(words(rng, 5))} here token = "{secret()}" and on' for _ in range(30)]
+    texts += ['the token = "12345abc" ends', "x" * 200 + " token =\n 1234567 ends", "a = 1234567 plain", "token 1234567 of many", "broken = 1234567"]
+    texts += ["one token of many", f"checksum {secret()} of a file"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal_data.detect(docs, ["doc_id"]).where("size(extra) > 0").selectExpr("row.doc_id", "size(extra) n").collect()
+    assert sorted(map(tuple, found)) == [(i, 1) for i in range(32)]
+    hidden = {r["doc_id"]: r["text"] for r in personal_data.redact(docs).collect()}
+    assert hidden[30] == "the token = [other] ends" and hidden[32] == texts[32]
+
+
 def test_language_of_held_out_documents(spark, data_dir):
     found = language.document_languages(spark, f"{data_dir}/sf0.01").join(documents(spark, f"{data_dir}/sf0.01"), "doc_id")
     assert found.where("held_out").selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.97
