@@ -12,16 +12,20 @@ from almanac.llm.frames import documents, written
 from almanac.llm.measures import counts
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-# Each ratio with its least tolerance above the upper quartile.
-RATIOS = {
-    "symbols": (lambda c: c("n_symbols") / c("n_words"), 0.1),
-    "repeats": (lambda c: c("n_repeat_words") / c("n_words"), 0.3),
-    "word_length": (lambda c: c("word_chars") / c("n_words"), 0.5),
+# Each measure of a text: its count, the least count of one occurrence (a repeated phrase of three words marks
+# six), and the quantile of the group's ratios to words that is still ordinary. Lists and markup full of symbols are frequent.
+MEASURES = {
+    "symbols": ("n_symbols", 1, 0.85),
+    "repeats": ("n_repeat_words", 6, 0.9),
+    "repeated_lines": ("n_dup_lines", 1, 0.9),
+    "word_length": ("word_chars", 1, 0.9),
 }
-# Quartile distances that a ratio may lie above the upper quartile.
+# How far beyond the ordinary quantile a ratio may lie, in distances from the median to that quantile.
 REACH = 4.0
-# A group with fewer documents uses its language's sketch, and that of all documents after it.
-MIN_GROUP = 200
+# Standard deviations by which a text's count may exceed what a text of its length has at its group's limit.
+DEVIATIONS = 5.0
+# A group's limits are averaged with its language's as if that had this many documents, and those with the limits of all.
+BLEND = 50
 
 
 def _count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -42,55 +46,68 @@ def base_failed(count) -> Column:
 
 
 def _key(name: str) -> Column:
-    return F.coalesce(F.col(f"row.{name}").cast("string"), F.lit("")).alias(name)
+    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
 
 
 def judge(docs: DataFrame, carried: list[str]) -> DataFrame:
     """Rows ``row`` (the ``carried`` columns of a document), ``counts``, ``base_failed`` and ``kept``.
 
     One pass counts every whole text, and its result is written. From it each
-    (language, source) group gets a KLL sketch of each ratio, built from
-    partial sketches of the tasks, so a large source never meets in one task.
-    A document fails when a ratio exceeds its group's upper quartile by
-    ``REACH`` quartile distances and the ratio's tolerance. Sketches of small
-    groups are merged with their language's others. Missing languages and
-    sources form groups of their own.
+    (language, source) group gets a KLL sketch of each measure's ratio to
+    words, built from partial sketches of the tasks, so a large source never
+    meets in one task. Sketches are merged for languages and for all.
+
+    A group's limit of a ratio lies ``REACH`` distances from the median to the
+    ordinary quantile beyond that quantile. Small groups lean on the limits of
+    their language, small languages on those of all documents. A text fails
+    when a count exceeds the one expected at the limit by ``DEVIATIONS``
+    standard deviations. They are taken between square roots, where a count's
+    deviation is one half whatever its mean, so a few symbols in a short text
+    are no reason even where the limit is 0.
+
+    Missing languages and sources form groups of their own, and missing texts
+    count as empty, which fail the base conditions. Repeated rows are judged
+    alike, each row counting for its group; an empty table gives no rows.
     """
     columns = [F.col(f"`{c}`") for c in carried]
-    counted = written(docs.select(F.struct(*columns).alias("row"), text_counts(F.col("text").cast("string")).alias("counts")), "text-counts")
+    counted = written(
+        docs.select(F.struct(*columns).alias("row"), _key("lang"), _key("source"), text_counts(F.col("text").cast("string")).alias("counts")),
+        "text-counts",
+    )
     count = lambda name: F.col(f"counts.{name}")
-    ratios = [ratio(count).alias(name) for name, (ratio, _) in RATIOS.items()]
-    usable = counted.where(~base_failed(count)).select(_key("lang"), _key("source"), *ratios)
+    ratios = [(count(column) / count("n_words")).alias(name) for name, (column, _, _) in MEASURES.items()]
     sketches = written(
-        usable.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *[F.expr(f"kll_sketch_agg_double({r})").alias(r) for r in RATIOS]),
+        counted.where(~base_failed(count))
+        .select("lang", "source", *ratios)
+        .groupBy("lang", "source")
+        .agg(F.count(F.lit(1)).alias("n"), *[F.expr(f"kll_sketch_agg_double({m})").alias(m) for m in MEASURES]),
         "ratio-sketches",
     )
-    merged = [F.sum("n").alias("n"), *[F.expr(f"kll_merge_agg_double({r})").alias(r) for r in RATIOS]]
-    by_language, overall = sketches.groupBy("lang").agg(*merged), sketches.agg(*merged)
+    merged = [F.sum("n").alias("n"), *[F.expr(f"kll_merge_agg_double({m})").alias(m) for m in MEASURES]]
 
-    def limits(table: DataFrame, *keys: str) -> DataFrame:
+    def limits(table: DataFrame, prefix: str, *keys: str) -> DataFrame:
         bounds = []
-        for name, (_, tolerance) in RATIOS.items():
-            low, high = (F.expr(f"kll_sketch_get_quantile_double({name}, {q}D)") for q in (0.25, 0.75))
-            bounds.append((high + REACH * (high - low) + tolerance).alias(name))
-        return table.where(F.col("n") > 0).select(*keys, F.struct("n", *bounds).alias("limits_" + "_".join(keys)))
-
-    fits = lambda name: F.when(F.col(f"{name}.n") >= MIN_GROUP, F.col(name))
-    for_all = limits(overall).first()
-    last = F.struct(*[F.lit(v).alias(k) for k, v in for_all["limits_"].asDict().items()]) if for_all else F.lit(None)
-    chosen = (
-        limits(sketches, "lang", "source")
-        .join(limits(by_language, "lang"), "lang")
-        .select("lang", "source", F.coalesce(fits("limits_lang_source"), fits("limits_lang"), last).alias("limits"))
+        for name, (_, _, ordinary) in MEASURES.items():
+            middle, high = (F.expr(f"kll_sketch_get_quantile_double({name}, {q}D)") for q in (0.5, ordinary))
+            bounds.append((high + REACH * (high - middle)).alias(prefix + name))
+        return table.where(F.col("n") > 0).select(*keys, F.col("n").alias(prefix + "n"), *bounds)
+
+    def blended(own: str, wider: Column, name: str) -> Column:
+        return (F.col(own + name) * F.col(own + "n") + wider * BLEND) / (F.col(own + "n") + BLEND)
+
+    for_all = limits(sketches.agg(*merged), "").first() or dict.fromkeys(MEASURES, 0.0)
+    groups = limits(sketches, "own_", "lang", "source").join(limits(sketches.groupBy("lang").agg(*merged), "lang_", "lang"), "lang")
+    chosen = written(
+        groups.select("lang", "source", F.struct(*[blended("own_", blended("lang_", F.lit(for_all[m]), m), m).alias(m) for m in MEASURES]).alias("limits")),
+        "ratio-limits",
     )
-    chosen = written(chosen, "ratio-limits")
     within = F.lit(True)
-    for name, (ratio, _) in RATIOS.items():
-        within &= ratio(count) <= F.col(f"limits.{name}")
-    keyed = counted.select("*", _key("lang"), _key("source"))
-    failed = base_failed(count)
-    return keyed.join(chosen, ["lang", "source"], "left").select(
-        "row", "counts", failed.alias("base_failed"), F.when(failed, False).otherwise(F.coalesce(within, F.lit(True))).alias("kept")
+    for name, (column, least, _) in MEASURES.items():
+        occurrences = lambda n, least=least: F.sqrt(n / least)
+        within &= occurrences(count(column)) - occurrences(F.col(f"limits.{name}") * count("n_words")) <= DEVIATIONS / 2
+    # A group without limits has only texts that fail the base conditions.
+    return counted.join(chosen, ["lang", "source"], "left").select(
+        "row", "counts", base_failed(count).alias("base_failed"), (~base_failed(count) & F.coalesce(within, F.lit(False))).alias("kept")
     )
 
 
@@ -101,5 +118,5 @@ def keep_good(docs: DataFrame) -> DataFrame:
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts and the rules' verdict on it."""
-    judged = judge(documents(spark, folder), ["doc_id", "lang", "source"])
+    judged = judge(documents(spark, folder), ["doc_id"])
     return judged.select("row.doc_id", "counts.*", "base_failed", "kept")

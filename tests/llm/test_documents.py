@@ -150,3 +150,18 @@ def test_rules_drop_symbols_and_repeats(spark):
     docs = spark.createDataFrame([(i, t, None, "s", 1) for i, t in enumerate(good + bad)], "doc_id long, text string, lang string, source string, n_words int")
     assert sorted(r["doc_id"] for r in rules.keep_good(docs).collect()) == list(range(60))
     assert rules.keep_good(docs.limit(0)).count() == 0
+
+
+def test_groups_learn_their_own_limits(spark):
+    # Made-up sources: one of notes full of signs, one of prose. The same text is ordinary in the first only.
+    rng = random.Random(6)
+    marked = lambda share: " ".join(w + "#" * (rng.random() < share) for w in words(rng, 200, 10_000))
+    rows = [(marked(rng.uniform(0.2, 0.5)), "en", "notes") for _ in range(600)] + [(marked(0), "en", "prose") for _ in range(600)]
+    probe = marked(0.4)
+    rows += [(probe, "en", "notes"), (probe, "en", "prose"), (marked(0) + " one#", "en", "prose")]
+    # Four equal lines are no reason in prose without any, twelve are.
+    lines = lambda n: marked(0) + f"\n{rng.random()}" + "".join(f"\nline{i // 2}" for i in range(2 * n))
+    rows += [(lines(4), "en", "prose"), (lines(12), "en", "prose"), (marked(0), None, None)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    dropped = {r["doc_id"] for r in rules.judge(docs, ["doc_id"]).where("not kept").select("row.doc_id").collect()}
+    assert dropped == {1201, 1204}
