@@ -95,40 +95,52 @@ def _fingerprint_value(df: DataFrame, name: str) -> Column:
     return c
 
 
+# A bit map of hashes: 8,192 blocks of 512 words of 64 bits, 32 MB in all.
+BLOCK_BITS, WORD_BITS = 13, 9
+
+
+def _map_place(fingerprint: str) -> tuple[Column, Column, Column]:
+    """The block, the word in it and the bit of that word that stand for a 64-bit hash in the bit map."""
+    top = lambda bits: F.shiftrightunsigned(fingerprint, 64 - bits)
+    word = top(BLOCK_BITS + WORD_BITS).bitwiseAND(F.lit((1 << WORD_BITS) - 1)).cast("int")
+    return top(BLOCK_BITS), word, top(BLOCK_BITS + WORD_BITS + 6).bitwiseAND(F.lit(63)).cast("int")
+
+
+def _bit_map(hashes: DataFrame, fingerprint: str) -> DataFrame:
+    """``block, words``: the bit map in which the bits of ``hashes`` are set."""
+    block, word, bit = _map_place(fingerprint)
+    placed = hashes.select(block.alias("block"), word.alias("word"), bit.alias("bit"))
+    words = placed.groupBy("block", "word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    by_word = F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("by_word")
+    every = F.transform(F.sequence(F.lit(0), F.lit((1 << WORD_BITS) - 1)), lambda i: F.coalesce(F.try_element_at("by_word", i), F.lit(0).cast("long")))
+    return words.groupBy("block").agg(by_word).select("block", every.alias("words"))
+
+
 def repeated_combinations(df: DataFrame, columns, broadcast_rows: int = 2_000_000) -> DataFrame:
     """``*columns, c`` for every combination of ``columns`` held by more than one row, exactly.
 
-    A first pass shuffles only a 96-bit fingerprint of each row (xxhash64 and
-    murmur3 of the values) and keeps the fingerprints seen more than once. A
-    second pass semi-joins the rows to those candidates and groups them by
-    their full values, so a fingerprint collision can never merge two distinct
-    combinations. The candidates are checkpointed and counted first: up to
-    ``broadcast_rows`` fingerprints (12 bytes each) are broadcast and no full
-    row is shuffled; beyond that the semi-join shuffles, and its partitioning
-    on the fingerprint also serves the final grouping. Grouping treats
-    NULL = NULL and NaN = NaN; partial aggregates collapse a hot combination
-    before either shuffle.
+    A first pass shuffles only a 64-bit hash of each row and keeps the hashes
+    seen more than once. A second pass groups the rows that have one of them
+    by their full values, so equal hashes can never merge two distinct
+    combinations. Up to ``broadcast_rows`` such hashes are broadcast
+    themselves; of more, a bit map of bounded size is, which lets few other
+    rows through. Rows that are surely single are thus never shuffled whole.
+    Grouping treats NULL = NULL and NaN = NaN.
     """
     columns = list(columns)
-    values = [_fingerprint_value(df, c) for c in columns]
     marked = df.select(
-        *[F.col(f"`{c}`") for c in columns],
-        F.xxhash64(*values).alias("_fp1"),
-        F.hash(*values).alias("_fp2"),
+        *[F.col(f"`{c}`") for c in columns], F.xxhash64(*[_fingerprint_value(df, c) for c in columns]).alias("_fp")
     )
     checkpoint_root(df.sparkSession)
-    candidates = (
-        marked.groupBy("_fp1", "_fp2")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1)
-        .select("_fp1", "_fp2")
-        .checkpoint()
-    )
-    if candidates.count() <= broadcast_rows:
-        candidates = F.broadcast(candidates)
-    rows = marked.join(candidates, ["_fp1", "_fp2"], "left_semi")
-    counted = rows.groupBy("_fp1", "_fp2", *[F.col(f"`{c}`") for c in columns]).agg(F.count(F.lit(1)).alias("c"))
-    return counted.filter(F.col("c") > 1).drop("_fp1", "_fp2")
+    hashes = marked.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_fp").checkpoint()
+    if hashes.count() <= broadcast_rows:
+        rows = marked.join(F.broadcast(hashes), "_fp", "left_semi")
+    else:
+        block, word, bit = _map_place("_fp")
+        mapped = marked.join(F.broadcast(_bit_map(hashes, "_fp")), block == F.col("block"))
+        rows = mapped.filter(F.getbit(F.get("words", word), bit) == 1)
+    counted = rows.groupBy(*[F.col(f"`{c}`") for c in columns]).agg(F.count(F.lit(1)).alias("c"))
+    return counted.filter(F.col("c") > 1)
 
 
 def exact_duplicates(facts: DataFrame) -> DataFrame:

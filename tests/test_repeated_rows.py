@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from almanac.operators import profile
@@ -47,3 +48,12 @@ def test_repeated_combinations_match_direct_count(spark, broadcast_rows):
     dup = profile.exact_duplicates(df).first()
     assert dup["duplicate_rows"] == sum(c - 1 for c in want.values())
     assert dup["groups"] == sum(1 for c in want.values() if c > 1)
+
+
+def test_bit_map_lets_listed_hashes_through_and_few_others(spark):
+    # Made-up rows: one in ten is wanted.
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("h"))
+    block, word, bit = profile._map_place("h")
+    mapped = rows.join(profile._bit_map(rows.where("id % 10 = 0"), "h"), block == F.col("block"))
+    passed = [r["id"] for r in mapped.where(F.getbit(F.get("words", word), bit) == 1).select("id").collect()]
+    assert {i for i in passed if i % 10 == 0} == set(range(0, 20_000, 10)) and len(passed) < 2_100
