@@ -5,9 +5,11 @@ measure as a hexadecimal float (every bit, NaN and infinities included),
 timestamps as microseconds since the epoch, and each text value behind a
 one-character marker so that NULL (no marker) differs from an empty string
 and leading or trailing blanks survive. Line breaks and the percent sign in
-text are percent-escaped, so every record is one line and Spark can split
-large files across tasks when reading. The reader decodes the same way
-from an explicit all-text schema.
+text are percent-escaped, so every record is one line and Spark can deal
+files across tasks by rows. The reader decodes the same way from an
+explicit all-text schema. The text is about fifteen times the size of its
+gzip form, which takes no longer to write; as a compressed file is read by one
+task, files hold a bounded number of rows.
 """
 
 from __future__ import annotations
@@ -64,8 +66,12 @@ def _decode(field: T.StructField):
     return c.cast(field.dataType).alias(field.name)
 
 
+FILE_ROWS = 1_000_000
+
+
 def write_exact_csv(df: DataFrame, path: str) -> None:
-    df.select(*[_encode(f) for f in df.schema.fields]).write.options(**CSV_OPTIONS).csv(path)
+    encoded = df.select(*[_encode(f) for f in df.schema.fields])
+    encoded.write.options(**CSV_OPTIONS, compression="gzip", maxRecordsPerFile=FILE_ROWS).csv(path)
 
 
 def read_exact_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
