@@ -19,6 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from almanac.functions.columns import ENTRY_MODES, month_start
 
 LEDGER_COLUMNS = ("source_file", "batch_id")
+OPEN_FILES = 64
 
 
 def _read_or_none(spark: SparkSession, path: str):
@@ -42,6 +43,21 @@ def validation_reasons(df: DataFrame) -> DataFrame:
     return df.withColumn("reason", F.when(reason != "", reason))
 
 
+def _append_by_year(df: DataFrame, path: str) -> None:
+    """Append to a table partitioned by year, one open file per year and task.
+
+    By default Spark sorts each task's rows by year first, which spills whole
+    rows to disk on large input. With more years than ``OPEN_FILES`` it still does.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name, None)
+    conf.set(name, str(OPEN_FILES))
+    try:
+        df.write.mode("append").partitionBy("year").parquet(path)
+    finally:
+        conf.unset(name) if before is None else conf.set(name, before)
+
+
 def committed_snapshot(spark: SparkSession, snapshot: str, ledger: str) -> DataFrame | None:
     snap = _read_or_none(spark, snapshot)
     led = _read_or_none(spark, ledger)
@@ -73,7 +89,7 @@ def ingest(
     )
     invalid = checked.filter(F.col("reason").isNotNull())
     invalid.write.mode("append").parquet(quarantine)
-    valid.write.mode("append").partitionBy("year").parquet(snapshot)
+    _append_by_year(valid, snapshot)
     files = fresh.select("source_file").distinct().withColumn("batch_id", F.lit(batch))
     files.write.mode("append").parquet(ledger)
     out = committed_snapshot(spark, snapshot, ledger)
