@@ -104,6 +104,15 @@ def _distance(low_a: Column, high_a: Column, low_b: Column, high_b: Column) -> C
     return differ(low_a, low_b) + differ(high_a, high_b)
 
 
+def _dealt(df: DataFrame) -> DataFrame:
+    """``df`` for a join that deals out both sides by key.
+
+    Spark would send many of these tables whole to every worker, as they are
+    small in files. Unpacked on the driver, one after the other, they outgrow it.
+    """
+    return df.hint("merge")
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest ``node`` reachable from each linked node, as ``root``.
 
@@ -116,9 +125,9 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        edges = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        edges = both.join(_dealt(least), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = edges.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = edges.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        smaller = edges.join(_dealt(least), "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         edges = written(smaller.union(least).distinct(), "links")
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
@@ -144,7 +153,7 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"of_{name}"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     either = F.size("of_a") + F.size("of_b") - both
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * both >= SIMILARITY * either).select("a", "b")
+    return pairs.join(_dealt(side("a")), "a").join(_dealt(side("b")), "b").where(100 * both >= SIMILARITY * either).select("a", "b")
 
 
 def _rarest(sets: DataFrame) -> DataFrame:
@@ -157,7 +166,7 @@ def _rarest(sets: DataFrame) -> DataFrame:
     """
     single = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     common = single.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"))
-    ranked = single.join(common, "shingle").groupBy("id", "n").agg(F.avg("times").alias("typical"), F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("x"))
+    ranked = single.join(_dealt(common), "shingle").groupBy("id", "n").agg(F.avg("times").alias("typical"), F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("x"))
     rare = F.slice("x", F.lit(1), (F.col("n") - F.ceil(F.col("n") * SIMILARITY / 100) + 1).cast("int"))
     heads = ranked.select("id", "n", "typical", F.posexplode(rare).alias("at", "x")).where("x.times > 1")
     return written(heads.select("id", "n", "typical", "at", "x.shingle"), "rarest")
@@ -165,13 +174,13 @@ def _rarest(sets: DataFrame) -> DataFrame:
 
 def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """``rows`` with the ``root`` of each ``id``, which is the id itself where nothing is linked to it."""
-    return rows.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    return rows.join(_dealt(roots.withColumnRenamed("node", "id")), "id", "left").withColumn("root", F.coalesce("root", "id"))
 
 
 def _typical(heads: DataFrame) -> DataFrame:
     """Each set with the most typical one of another group that shares a rare shingle with it: one pair per row at most."""
     centers = heads.groupBy("shingle").agg(F.max_by(F.struct("id", "root"), F.struct("typical", "id")).alias("center"))
-    found = heads.join(centers, "shingle").where(F.col("root") != F.col("center.root"))
+    found = heads.join(_dealt(centers), "shingle").where(F.col("root") != F.col("center.root"))
     return found.select(F.least("id", "center.id").alias("a"), F.greatest("id", "center.id").alias("b")).distinct()
 
 
@@ -184,7 +193,7 @@ def _sharing(heads: DataFrame) -> DataFrame:
     side = lambda of: heads.select("shingle", *[F.col(c).alias(f"{c}_{of}") for c in ("id", "root", "n", "at")])
     most = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
     sized = (100 + SIMILARITY) * most >= SIMILARITY * (F.col("n_a") + F.col("n_b"))
-    found = side("a").join(side("b"), "shingle").where((F.col("id_a") < F.col("id_b")) & (F.col("root_a") != F.col("root_b")) & sized)
+    found = side("a").join(_dealt(side("b")), "shingle").where((F.col("id_a") < F.col("id_b")) & (F.col("root_a") != F.col("root_b")) & sized)
     return found.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
 
 
@@ -225,7 +234,7 @@ def group(docs: DataFrame, carried: list[str]) -> DataFrame:
     with temporary_tables(docs.sparkSession):
         found = written(_groups(rows), "groups", keep=True)
     worded = rows.where("sketch.n > 0").select("id", "row", F.col("sketch.n").alias("n_shingles"), F.col("sketch.print").alias("print"))
-    result = worded.join(found, "print").select("row", "n_shingles", F.col("first.doc_id").alias("component_id"), (F.col("id") == F.col("first.id")).alias("first"))
+    result = worded.join(_dealt(found), "print").select("row", "n_shingles", F.col("first.doc_id").alias("component_id"), (F.col("id") == F.col("first.id")).alias("first"))
     empty = rows.where("sketch.n = 0").select("row", F.lit(0).cast("long").alias("n_shingles"), F.col("doc_id").alias("component_id"), F.lit(True).alias("first"))
     return result.unionByName(empty)
 
@@ -241,16 +250,16 @@ def _groups(rows: DataFrame) -> DataFrame:
     key = ["part", "symbols"]
     center = F.min_by(F.struct("node", "low", "high"), F.xxhash64("node", F.col("part") % SYMBOLS)).alias("center")
     shared = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), center).where("n > 1").drop("n")
-    members = written(keyed.join(shared, key), "members")
+    members = written(keyed.join(_dealt(shared), key), "members")
     near = _distance(F.col("low"), F.col("high"), F.col("center.low"), F.col("center.high")) <= DISTANCE
     ends = members.where(F.col("node") != F.col("center.node")).where(near)
     pairs = written(ends.select(F.least("node", "center.node").alias("a"), F.greatest("node", "center.node").alias("b")).distinct(), "pairs")
     joined = components(_similar(pairs, _sets(rows, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())))
 
-    grouped = members.drop("center").join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = members.drop("center").join(_dealt(joined), "node", "left").withColumn("root", F.coalesce("root", "node"))
     parts = grouped.groupBy(*key, "root").agg(F.count(F.lit(1)).alias("n"))
     split = parts.groupBy(*key).agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    open_ = written(grouped.join(split.drop("parts"), key), "open-keys")
+    open_ = written(grouped.join(_dealt(split.drop("parts")), key), "open-keys")
     side = lambda of: open_.select(*key, *[F.col(c).alias(f"{c}_{of}") for c in ("node", "root", "low", "high", "largest")])
     close = _distance(*[F.col(c) for c in ("low_a", "high_a", "low_b", "high_b")]) <= DISTANCE
     apart = (F.col("root_a") != F.col("root_b")) & close
@@ -258,16 +267,16 @@ def _groups(rows: DataFrame) -> DataFrame:
     a, b = side("a").withColumnsRenamed({k: f"{k}_a" for k in key}), side("b")
     same = (F.col("part_a") == F.col("part")) & (F.col("symbols_a") == F.col("symbols"))
     outside, inside = a.where("root_a <> largest_a"), a.where("root_a = largest_a")
-    seen = outside.join(b, same & apart, "left_semi").union(inside.join(b.where("root_b <> largest_b"), same & apart, "left_semi"))
+    seen = outside.join(_dealt(b), same & apart, "left_semi").union(inside.join(_dealt(b.where("root_b <> largest_b")), same & apart, "left_semi"))
     sets = _sets(rows, seen.select(F.col("node_a").alias("id")).distinct())
     heads = _rarest(sets)
     linked = lambda more: components(joined.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
     joined = linked(_similar(_typical(_rooted(heads, joined)), sets))
     roots = linked(_similar(_sharing(_rooted(heads, joined)), sets))
 
-    placed = nodes.select("print", "node", "first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = nodes.select("print", "node", "first").join(_dealt(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = placed.groupBy("root").agg(F.min("first").alias("first"))
-    return placed.drop("first").join(firsts, "root").select("print", "first")
+    return placed.drop("first").join(_dealt(firsts), "root").select("print", "first")
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
